@@ -1,0 +1,52 @@
+"""Compare a Spark job's rows with a DuckDB reference query over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+
+FEED_TABLES = ["catalog_feed", "loyalty_feed", "pos_feed", "feed_files"]
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in FEED_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, Decimal):
+        return Decimal(v).normalize() if v == v else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def as_multiset(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def compare(spark_df, sql: str, tables_dir: str) -> list[str]:
+    """Return a list of differences (empty when equal)."""
+    problems = []
+    ref_cols, ref_rows = duckdb_rows(sql, tables_dir)
+    if list(spark_df.columns) != ref_cols:
+        problems.append(f"columns differ: spark={spark_df.columns} reference={ref_cols}")
+    got = as_multiset(tuple(r) for r in spark_df.collect())
+    want = as_multiset(ref_rows)
+    if got != want:
+        extra = list((got - want).elements())[:5]
+        missing = list((want - got).elements())[:5]
+        problems.append(f"rows differ: spark={sum(got.values())} reference={sum(want.values())} "
+                        f"only-spark={extra} only-reference={missing}")
+    return problems

@@ -45,12 +45,13 @@ def counted_revenue() -> Column:
 
 
 def average_order_value() -> Column:
-    """Revenue of counted orders divided by their number; NULL when there are none.
+    """Revenue of counted orders divided by their number; NULL when there are
+    none, or when all their revenues are NULL.
 
     The division is decimal, so the half-up rounding to cents is exact.
     """
     orders = counted_orders()
-    revenue = F.coalesce(counted_revenue(), F.lit(0).cast(T.DecimalType(20, 2)))
+    revenue = counted_revenue().cast(T.DecimalType(20, 2))
     return F.when(orders > 0, money(revenue / orders.cast(T.DecimalType(20, 0))))
 
 

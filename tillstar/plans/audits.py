@@ -61,12 +61,13 @@ def loyalty_tier_transitions(loyalty_feed: DataFrame) -> DataFrame:
     """Every change of cleaned tier between consecutive records of a member.
 
     Exact repeats count once; records are ordered by update time, then
-    name, then tier.
+    name, then tier (NULL names last, as in the latest-record rule).
     """
     history = (silver.clean_customers(loyalty_feed)
                .where(F.col("cust_email").isNotNull() & F.col("updated_at").isNotNull())
                .distinct())
-    order = Window.partitionBy("cust_email").orderBy("updated_at", "full_name", "tier")
+    order = Window.partitionBy("cust_email").orderBy(
+        F.col("updated_at").asc_nulls_last(), F.col("full_name").asc_nulls_last(), F.col("tier").asc_nulls_last())
     with_previous = history.withColumn("from_tier", F.lag("tier").over(order))
     changed = with_previous.where(F.col("from_tier").isNotNull() & (F.col("from_tier") != F.col("tier")))
     return changed.select("cust_email", F.col("updated_at").alias("changed_at"), "from_tier",

@@ -46,7 +46,7 @@ def order_parts() -> list[Column]:
 def finish_order_metrics() -> list[Column]:
     """net_revenue, orders and average_order_value from summed parts."""
     orders = F.coalesce(F.sum("p_orders"), F.lit(0)).cast("bigint")
-    counted = F.coalesce(F.sum("p_counted_revenue"), F.lit(0)).cast(T.DecimalType(20, 2))
+    counted = F.sum("p_counted_revenue").cast(T.DecimalType(20, 2))
     return [
         M.money(F.coalesce(F.sum("p_revenue"), F.lit(0))).alias("net_revenue"),
         orders.alias("orders"),
