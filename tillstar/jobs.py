@@ -10,13 +10,17 @@ wrote.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import audits, checks, reports, silver
-from tillstar.plans.star import Star
-from tillstar.sources.feeds import read_feed
+from tillstar.plans import audits, build, checks, reports, silver
+from tillstar.plans.star import STAR_TABLES, Star
+from tillstar.schemas import POS_RECORD_COLUMNS
+from tillstar.session import run_dir, shared_dir
+from tillstar.sources import csv_files, csv_io, export
+from tillstar.sources.feeds import Feeds, read_feed
 
 # ------------------------------------------------------------------ silver
 
@@ -305,3 +309,53 @@ def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = {name: s.table(name) for name in ["dim_customer", "dim_date", "dim_item", "dim_store",
                                              "fct_order_items", "fct_orders"]}
     return checks.check_table_contract(spark, gold)
+
+
+# ------------------------------------------------------- files and outputs
+
+
+def _warehouse(spark: SparkSession, tables_dir: str) -> str:
+    """The published-star folder for one input, under the shared folder."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tillstar/warehouse/{digest}"
+
+
+def feed_file_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair every vendor CSV file; writes normalized CSVs, quarantine and counts."""
+    files = read_feed(spark, tables_dir, "feed_files")
+    csv_files.write_normalized(files, run_dir(spark, "feed_repair"))
+    return csv_files.feed_file_repair(files)
+
+
+def feed_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_files.feed_file_rejects(read_feed(spark, tables_dir, "feed_files"))
+
+
+def feed_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_files.feed_ingest_counts(read_feed(spark, tables_dir, "feed_files"))
+
+
+def feed_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the till feed's record columns as normalized CSV and read them back as text."""
+    pos = read_feed(spark, tables_dir, "pos_feed").select(*POS_RECORD_COLUMNS)
+    return csv_io.csv_roundtrip(pos, run_dir(spark, "csv_roundtrip"))
+
+
+def gold_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the six gold tables, built from the feeds, to a new folder; return the manifest."""
+    star = Star.from_tables(spark, tables_dir)
+    return export.export_gold(spark, star.tables(STAR_TABLES), run_dir(spark, "gold_export"))
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the star, run the declared suite on the staged tables and return the written report."""
+    feeds = Feeds.load(spark, tables_dir)
+    folder = run_dir(spark, "quality_gate")
+    staged = build.stage_star(feeds, f"{folder}/staging")
+    report, _ = build.run_gate(staged, feeds.pos, f"{folder}/report")
+    return report
+
+
+def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, check and publish the star for this input; one row per gold table."""
+    return build.build_star(spark, Feeds.load(spark, tables_dir), _warehouse(spark, tables_dir)).result

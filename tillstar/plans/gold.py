@@ -67,11 +67,10 @@ def sentinel_customers(spark) -> DataFrame:
     return spark.createDataFrame(rows, GOLD_CONTRACT["dim_customer"])
 
 
-def dim_customer(loyalty_feed: DataFrame, stg_pos_orders: DataFrame) -> DataFrame:
+def dim_customer(members: DataFrame, stg_pos_orders: DataFrame) -> DataFrame:
     """Current members, inferred till customers and the two sentinel rows."""
-    members = silver.current_members(loyalty_feed)
     parts = [members, inferred_customers(stg_pos_orders, members),
-             sentinel_customers(loyalty_feed.sparkSession)]
+             sentinel_customers(stg_pos_orders.sparkSession)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -90,35 +89,38 @@ def dim_date(stg_pos_orders: DataFrame) -> DataFrame:
                    "dim_date")
 
 
-def till_records(pos_feed: DataFrame) -> DataFrame:
-    """Till rows with a trimmed id, hash-partitioned by transaction.
+def lines_by_transaction(pos_feed: DataFrame) -> DataFrame:
+    """Netted (tx_id, item_code, quantity) lines, hash-partitioned by tx_id.
 
-    This is the one shuffle of line data on the way to both facts.
+    Till rows are repartitioned by their trimmed id before the basket is
+    exploded: this is the one shuffle of line data on the way to both facts.
     """
-    return (pos_feed.select(F.trim("tx_id").alias("tx_id"), "items_sold")
-            .repartition("tx_id"))
-
-
-def order_lines(pos_feed: DataFrame, dim_item_df: DataFrame) -> DataFrame:
-    """Netted lines with codes missing from the item dimension folded into
-    UNKNOWN_ITEM and netted again, so all unknown codes of an order become
-    one line.  Output stays partitioned by tx_id."""
-    records = till_records(pos_feed)
+    records = pos_feed.select(F.trim("tx_id").alias("tx_id"), "items_sold").repartition("tx_id")
     exploded = records.select("tx_id", F.explode(basket.split_basket(F.col("items_sold"))).alias("raw"))
     token = F.trim("raw")
-    lines = silver.net_lines(exploded.select(
-        "tx_id", basket.token_code(token).alias("item_code"),
-        basket.token_quantity(token).alias("quantity")))
-    known = dim_item_df.select(F.col("item_code").alias("known_code")).where(F.col("known_code").isNotNull()).distinct()
+    return silver.net_lines(exploded.select(
+        "tx_id", basket.token_code(token).alias("item_code"), basket.token_quantity(token).alias("quantity")))
+
+
+def fold_unknown_codes(lines: DataFrame, dim_item_df: DataFrame) -> DataFrame:
+    """Codes missing from the item dimension (NULL included) become
+    UNKNOWN_ITEM, and lines are netted again so all unknown codes of an
+    order make one line.  Keeps the input's tx_id partitioning."""
+    known = (dim_item_df.select(F.col("item_code").alias("known_code"))
+             .where(F.col("known_code").isNotNull()).distinct())
     folded = (lines.join(known, lines["item_code"] == known["known_code"], "left")
               .select("tx_id", F.coalesce("known_code", F.lit(UNKNOWN_ITEM)).alias("item_code"), "quantity"))
     return silver.net_lines(folded)
 
 
-def fct_order_items(pos_feed: DataFrame, stg_pos_orders: DataFrame, dim_item_df: DataFrame) -> DataFrame:
+def fct_order_items(lines: DataFrame, stg_pos_orders: DataFrame, dim_item_df: DataFrame) -> DataFrame:
     """Order-line fact: netted lines, order header, current price, signed
-    revenue and an equal share of the order per line."""
-    lines = order_lines(pos_feed, dim_item_df)
+    revenue and an equal share of the order per line.
+
+    ``lines`` are netted (tx_id, item_code, quantity) rows, ideally already
+    partitioned by tx_id (see :func:`lines_by_transaction`).
+    """
+    lines = fold_unknown_codes(lines, dim_item_df)
     headers = stg_pos_orders.select(
         "tx_id", "sale_timestamp", silver.customer_key().alias("customer_id"), "store_id")
     prices = dim_item_df.select("item_code", "unit_price")

@@ -62,6 +62,13 @@ def current_members(loyalty_feed: DataFrame) -> DataFrame:
         F.lit("member").alias("customer_type"))
 
 
+def members_from_history(stg_customers_df: DataFrame) -> DataFrame:
+    """Member rows from an already flagged loyalty history (its latest records)."""
+    return stg_customers_df.where(F.col("is_latest")).select(
+        F.col("cust_email").alias("customer_id"), "cust_email", "full_name", "tier", "updated_at",
+        F.lit("member").alias("customer_type"))
+
+
 def stg_pos_orders(pos_feed: DataFrame) -> DataFrame:
     """Till transaction headers: id, parsed sale time, contact and store attributes."""
     # The JSON is parsed once into a struct; the three fields are read from it.

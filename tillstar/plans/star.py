@@ -59,7 +59,7 @@ class Star:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.feeds.loyalty, self.stg_pos_orders)
+        return gold.dim_customer(self.current_members, self.stg_pos_orders)
 
     @cached_property
     def dim_store(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Star:
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return gold.fct_order_items(self.feeds.pos, self.stg_pos_orders, self.dim_item)
+        return gold.fct_order_items(gold.lines_by_transaction(self.feeds.pos), self.stg_pos_orders, self.dim_item)
 
     @cached_property
     def fct_orders(self) -> DataFrame:
