@@ -28,16 +28,15 @@ def _descending(c: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"descending order on {data_type.simpleString()} is not supported")
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple[str, str]],
-                  columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-null key: the first row under ``order``.
-
-    ``order`` is a list of (column, "asc" | "desc"); NULLs sort last for every
-    column.  Rows tied on the whole order are told apart by their remaining
-    columns, so the pick is deterministic.  Returns ``columns`` (default: all).
+def first_struct(df: DataFrame, order: Sequence[tuple[str, str]], columns: Sequence[str]) -> Column:
+    """Aggregate expression picking the first row under ``order`` as a struct.
+
+    ``order`` is a list of (column, "asc" | "desc") with NULLs last; the row
+    struct (``columns``) is the last field, so full ties are broken by the
+    row's own values and the pick is deterministic.  The result's ``row``
+    field holds the picked columns.  Works in batch and streaming
+    aggregations alike.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     fields: list[Column] = []
     for i, (name, direction) in enumerate(order):
@@ -45,10 +44,21 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple
         fields.append(c.isNull().alias(f"n{i}"))
         fields.append((_descending(c, types[name]) if direction == "desc" else c).alias(f"v{i}"))
     fields.append(F.struct(*columns).alias("row"))
+    return F.min(F.struct(*fields))
+
+
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple[str, str]],
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null key: the first row under ``order`` (NULLs last).
+
+    Returns ``columns`` (default: all).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = list(columns or df.columns)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    best = df.where(not_null).groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
+    best = df.where(not_null).groupBy(*keys).agg(first_struct(df, order, columns).alias("best"))
     return best.select("best.row.*")
 
 
