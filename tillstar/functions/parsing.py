@@ -57,36 +57,47 @@ def split_category(description: Column) -> tuple[Column, Column]:
     return category, sub
 
 
-def _timestamp_from_parts(parts: Column, year: int, month: int, day: int,
-                          hour: int | None, minute: int | None, second: int | None) -> Column:
-    """Assemble a timestamp_ntz from string parts; invalid fields give NULL."""
-    def part(i: int | None) -> Column:
-        return F.lit(0) if i is None else F.get(parts, i).try_cast("int")
-
-    sec = part(second)
+def _timestamp(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    """Assemble a timestamp_ntz from text fields; invalid fields give NULL."""
+    sec = second.try_cast("int")
     # make_timestamp would roll second 60 into the next minute; 60 is not a valid second here.
-    stamp = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(hour), part(minute), sec)
+    stamp = F.try_make_timestamp_ntz(year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
+                                     hour.try_cast("int"), minute.try_cast("int"), sec)
     return F.when(sec < 60, stamp)
 
 
+def _iso_fields(text: Column) -> tuple[Column, ...]:
+    """Fixed positions of YYYY-MM-DD HH:MM:SS (the time may be absent)."""
+    return tuple(F.substring(text, pos, width) for pos, width in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+
+
 def parse_iso_timestamp(c: Column) -> Column:
     """``YYYY-MM-DD`` (midnight) or ``YYYY-MM-DD[ T]HH:MM:SS`` as timestamp_ntz."""
     text = F.trim(c)
-    parts = F.split(text, "[-: T]")
-    with_time = F.size(parts) == 6
-    stamp = _timestamp_from_parts(parts, 0, 1, 2, 3, 4, 5)
-    date_only = _timestamp_from_parts(parts, 0, 1, 2, None, None, None)
-    return F.when(text.rlike(ISO_DATE_TIME), F.when(with_time, stamp).otherwise(date_only))
+    y, mo, d, h, mi, s = _iso_fields(text)
+    zero = F.lit("0")
+    date_only = F.length(text) == 10
+    stamp = _timestamp(y, mo, d, F.when(date_only, zero).otherwise(h), F.when(date_only, zero).otherwise(mi),
+                       F.when(date_only, zero).otherwise(s))
+    return F.when(text.rlike(ISO_DATE_TIME), stamp)
 
 
 def parse_till_timestamp(c: Column) -> Column:
     """Till sale time: month-first ``M/D/YYYY H:MM`` first, else
-    ``YYYY-MM-DD HH:MM:SS``; anything else, or an impossible date, is NULL."""
+    ``YYYY-MM-DD HH:MM:SS``; anything else, or an impossible date, is NULL.
+
+    Fields are cut with fixed positions or ``substring_index`` once the
+    whole text has matched its pattern, so no field needs its own regex.
+    """
     text = F.trim(c)
-    month_first = _timestamp_from_parts(F.split(text, "[/ :]"), 2, 0, 1, 3, 4, None)
-    iso = _timestamp_from_parts(F.split(text, "[- :]"), 0, 1, 2, 3, 4, 5)
-    return F.coalesce(F.when(text.rlike(TILL_MONTH_FIRST), month_first),
-                      F.when(text.rlike(TILL_ISO), iso))
+    date_part, time_part = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    month_first = _timestamp(
+        F.substring_index(date_part, "/", -1), F.substring_index(date_part, "/", 1),
+        F.substring_index(F.substring_index(date_part, "/", 2), "/", -1),
+        F.substring_index(time_part, ":", 1), F.substring_index(time_part, ":", -1), F.lit("0"))
+    iso = _timestamp(*_iso_fields(text))
+    return (F.when(text.rlike(TILL_MONTH_FIRST), month_first)
+            .when(text.rlike(TILL_ISO), iso))
 
 
 def classify_contact(contact: Column) -> Column:

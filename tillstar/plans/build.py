@@ -100,7 +100,7 @@ def stage_star(feeds: Feeds, staging_dir: str) -> LoadedStar:
 def run_gate(staged: LoadedStar, pos_feed: DataFrame, report_dir: str) -> tuple[DataFrame, list]:
     """Run the declared suite on staged tables, write the report, return it and the checks."""
     suite = checks.declared_suite(staged, pos_feed)
-    report = _stage(checks.gate_report(suite), report_dir)
+    report = _stage(checks.gate_report(pos_feed.sparkSession, suite), report_dir)
     return report, suite
 
 

@@ -117,6 +117,7 @@ def check_accepted_values(tables) -> DataFrame:
 
 
 def relationship_items(tables) -> list[tuple[str, str, str, DataFrame]]:
+    """One orphan frame per relationship (used where a single relationship is wanted)."""
     out = []
     for child, column, parent, parent_column in RELATIONSHIPS:
         child_df = tables.table(child)
@@ -129,8 +130,35 @@ def relationship_items(tables) -> list[tuple[str, str, str, DataFrame]]:
 
 
 def check_relationships(tables) -> DataFrame:
-    """Foreign-key values with no parent row."""
-    return _union([df for _, _, _, df in relationship_items(tables)])
+    """Foreign-key values with no parent row, for all relationships in one pass.
+
+    Each child table is read once: its foreign-key columns are stacked into
+    (relationship, value) rows and counted with one map-side combined
+    aggregate; parent keys are stacked the same way, and one anti join on
+    (relationship, value) finds the orphans.  Values are compared as text
+    (dates as YYYY-MM-DD), which is exact for the key types used.
+    """
+    rels = list(enumerate(RELATIONSHIPS))
+    child_frames, parent_frames = [], []
+    for child in dict.fromkeys(c for _, (c, _, _, _) in rels):
+        df = tables.table(child)
+        mine = [(i, col) for i, (c, col, _, _) in rels if c == child]
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("rel"), Q.as_text(F.col(col), df.schema[col].dataType).alias("value"))
+            for i, col in mine]))
+        child_frames.append(df.select(stacked.alias("kv")).select("kv.rel", "kv.value"))
+    for i, (_, _, parent, parent_column) in rels:
+        pdf = tables.table(parent)
+        parent_frames.append(pdf.select(F.lit(i).alias("rel"),
+                                        Q.as_text(F.col(parent_column), pdf.schema[parent_column].dataType)
+                                        .alias("value")))
+    counts = (_union(child_frames).where(F.col("value").isNotNull())
+              .groupBy("rel", "value").agg(F.count(F.lit(1)).alias("rows")))
+    missing = counts.join(_union(parent_frames).where(F.col("value").isNotNull()), ["rel", "value"], "left_anti")
+    names = F.array(*[F.struct(F.lit(c).alias("child_table"), F.lit(col).alias("child_column"),
+                               F.lit(p).alias("parent_table")) for _, (c, col, p, _) in rels])
+    return missing.select(names[F.col("rel")].alias("r"), "value", "rows").select(
+        "r.child_table", "r.child_column", "r.parent_table", "value", "rows")
 
 
 # ---------------------------------------------------------- reconciliations
@@ -306,19 +334,29 @@ class Check:
 
 
 def declared_suite(tables, pos_feed: DataFrame, fraction_tol: float | None = None) -> list[Check]:
-    """Every check of the declared suite over ``tables`` (silver and gold)."""
+    """Every check of the declared suite over ``tables`` (silver and gold).
+
+    Checks of one table that share an aggregate carry the same ``counted``
+    frame of (check_name, failures) rows, so the gate computes it once.
+    """
     checks: list[Check] = []
     for table, keys, df in unique_key_items(tables):
         checks.append(Check(f"check_unique_keys:{table}:{','.join(keys)}", table, "error", (table,), df))
     for table, cols in NOT_NULL.items():
-        counts = Q.null_counts(tables.table(table), cols)
+        counts = Q.null_counts(tables.table(table), cols).select(
+            F.concat(F.lit(f"check_not_null:{table}:"), F.col("column_name")).alias("check_name"),
+            F.col("null_rows").alias("failures"))
         for c in cols:
-            checks.append(Check(f"check_not_null:{table}:{c}", table, "error", (table,),
-                                counts.where(F.col("column_name") == c).select("null_rows"), counted=True))
+            checks.append(Check(f"check_not_null:{table}:{c}", table, "error", (table,), counts, counted=True))
     for table, column, df in accepted_value_items(tables):
         checks.append(Check(f"check_accepted_values:{table}:{column}", table, "error", (table,), df))
-    for child, column, parent, df in relationship_items(tables):
-        checks.append(Check(f"check_relationships:{child}:{column}", child, "error", (child, parent), df))
+    orphans = check_relationships(tables)
+    per_relationship = orphans.groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("failures")).select(
+        F.concat(F.lit("check_relationships:"), F.col("child_table"), F.lit(":"), F.col("child_column"))
+        .alias("check_name"), "failures")
+    for child, column, parent, _ in RELATIONSHIPS:
+        checks.append(Check(f"check_relationships:{child}:{column}", child, "error", (child, parent),
+                            per_relationship, counted=True))
     t = tables.table
     checks += [
         Check("reconcile_quantity", "fct_order_items", "error", ("pos_feed", "fct_order_items"),
@@ -341,17 +379,27 @@ def declared_suite(tables, pos_feed: DataFrame, fraction_tol: float | None = Non
     return checks
 
 
-def gate_report(checks: list[Check]) -> DataFrame:
+def gate_report(spark, checks: list[Check]) -> DataFrame:
     """One row per check: check_name, table_name, severity, failures, status.
 
-    Each check contributes a one-row count; the union runs as one job.
+    Row-returning checks contribute a count each; checks that share a
+    ``counted`` frame (null counts per table, orphans per relationship) are
+    computed once per frame.  Checks with no counted row have 0 failures.
     """
-    rows = []
+    frames: list[DataFrame] = []
+    shared: list[DataFrame] = []
     for c in checks:
-        n = (c.failures.agg(F.coalesce(F.sum("null_rows"), F.lit(0)).alias("failures")) if c.counted
-             else c.failures.agg(F.count(F.lit(1)).alias("failures")))
-        rows.append(n.select(F.lit(c.name).alias("check_name"), F.lit(c.table).alias("table_name"),
-                             F.lit(c.severity).alias("severity"), F.col("failures").cast("bigint").alias("failures")))
-    report = _union(rows)
+        if c.counted:
+            if not any(c.failures is f for f in shared):
+                shared.append(c.failures)
+        else:
+            frames.append(c.failures.agg(F.count(F.lit(1)).alias("failures"))
+                          .select(F.lit(c.name).alias("check_name"), "failures"))
+    counts = _union(frames + shared)
+    schema = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("table_name", T.StringType()),
+                           T.StructField("severity", T.StringType())])
+    meta = spark.createDataFrame([(c.name, c.table, c.severity) for c in checks], schema)
+    report = meta.join(counts, "check_name", "left").select(
+        "check_name", "table_name", "severity", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return report.withColumn("status", status)
