@@ -129,6 +129,10 @@ def weekly_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_store_revenue(Star.from_tables(spark, tables_dir).fct_orders)
 
 
+def store_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.store_week_over_week(Star.from_tables(spark, tables_dir).fct_orders)
+
+
 def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekday_revenue_profile(Star.from_tables(spark, tables_dir).fct_orders)
 

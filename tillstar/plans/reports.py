@@ -167,6 +167,24 @@ def weekly_store_revenue(fct_orders: DataFrame) -> DataFrame:
     return orders_by(dated, [F.trunc("date_day", "week").alias("week_start"), "store_id"])
 
 
+def store_week_over_week(fct_orders: DataFrame) -> DataFrame:
+    """Per store and Monday-starting week: revenue and orders, with the
+    store's previous week that had orders and the change in revenue.
+
+    The window runs over one store's weekly rows (about 52 a year), after
+    the orders are reduced to that grain, so even the busiest store is a
+    small group.
+    """
+    weekly = weekly_store_revenue(fct_orders).where(F.col("store_id").isNotNull())
+    previous = Window.partitionBy("store_id").orderBy("week_start")
+    with_previous = weekly.select(
+        "store_id", "week_start", "net_revenue", "orders",
+        F.lag("week_start").over(previous).alias("previous_week_start"),
+        F.lag("net_revenue").over(previous).alias("previous_net_revenue"))
+    return with_previous.withColumn(
+        "revenue_change", (F.col("net_revenue") - F.col("previous_net_revenue")).cast(M.MONEY))
+
+
 def weekday_revenue_profile(fct_orders: DataFrame) -> DataFrame:
     """Per ISO weekday, with English day names and the weekend flag."""
     dated = fct_orders.where(F.col("date_day").isNotNull())
