@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with a DuckDB reference query over the same tables."""
+"""Compare a Spark job's rows with a DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -41,12 +41,12 @@ def compare(spark_df, sql: str, tables_dir: str) -> list[str]:
     problems = []
     ref_cols, ref_rows = duckdb_rows(sql, tables_dir)
     if list(spark_df.columns) != ref_cols:
-        problems.append(f"columns differ: spark={spark_df.columns} reference={ref_cols}")
+        problems.append(f"columns differ: spark={spark_df.columns} duckdb={ref_cols}")
     got = as_multiset(tuple(r) for r in spark_df.collect())
     want = as_multiset(ref_rows)
     if got != want:
         extra = list((got - want).elements())[:5]
         missing = list((want - got).elements())[:5]
-        problems.append(f"rows differ: spark={sum(got.values())} reference={sum(want.values())} "
-                        f"only-spark={extra} only-reference={missing}")
+        problems.append(f"rows differ: spark={sum(got.values())} duckdb={sum(want.values())} "
+                        f"only-spark={extra} only-duckdb={missing}")
     return problems

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly the DuckDB answer on the small tables."""
+"""Every job with DuckDB SQL returns exactly the DuckDB answer on the small tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from reference_compare import compare
+from duckdb_compare import compare
 from tillstar import jobs
 from tillstar.plans import star_sql
 
@@ -12,6 +12,6 @@ NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(star_sql) if n.endswith("_
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small_tables, name):
+def test_matches_duckdb_sql(spark, small_tables, name):
     df = getattr(jobs, name)(spark, small_tables)
     assert compare(df, getattr(star_sql, f"{name.upper()}_SQL"), small_tables) == []
