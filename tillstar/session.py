@@ -21,6 +21,21 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (pass as ``conf`` or put in the cluster defaults).
+# Shuffles start with many partitions and adaptive execution coalesces them
+# to about 256 MB each; skewed join partitions are split; a join side is
+# broadcast only when its measured size is under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def get_session(master: str | None = None, app_name: str = "tillstar",
                 conf: dict[str, str] | None = None) -> SparkSession:
     """Return a SparkSession with adaptive execution on.
