@@ -188,3 +188,10 @@ def test_sliced_kpis(star):
     r = reports.sliced_kpi_overview(star.fct_orders, star.fct_order_items, star.dim_customer, star.dim_item,
                                     by_category).first()
     assert (r.net_revenue, r.units_sold, r.units_returned) == (D("52.25"), 3, 1)
+
+
+def test_layers_as_sql_views(spark, star):
+    names = star.register_views()
+    assert "gold_fct_orders" in names and "silver_stg_catalog" in names and "bronze_pos_feed" in names
+    total = spark.sql("SELECT sum(order_revenue) AS r FROM gold_fct_orders").first().r
+    assert total == D("52.25")

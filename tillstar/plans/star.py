@@ -82,6 +82,22 @@ class Star:
             raise KeyError(name)
         return getattr(self, name)
 
+    def register_views(self) -> list[str]:
+        """Expose every layer to SQL as temporary views, named by layer.
+
+        Raw feeds appear unchanged as ``bronze_<feed>``; silver and gold
+        tables under ``silver_<name>`` and ``gold_<name>``.  Views are lazy:
+        a query over them plans the whole chain from the feeds.
+        """
+        views = {f"bronze_{name}": df for name, df in
+                 (("catalog_feed", self.feeds.catalog), ("loyalty_feed", self.feeds.loyalty),
+                  ("pos_feed", self.feeds.pos))}
+        views.update({f"silver_{name}": self.table(name) for name in SILVER_TABLES})
+        views.update({f"gold_{name}": self.table(name) for name in STAR_TABLES})
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return sorted(views)
+
     def tables(self, names: list[str] | None = None) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in (names or SILVER_TABLES + STAR_TABLES)}
 
