@@ -15,3 +15,11 @@ NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(star_sql) if n.endswith("_
 def test_matches_duckdb_sql(spark, small_tables, name):
     df = getattr(jobs, name)(spark, small_tables)
     assert compare(df, getattr(star_sql, f"{name.upper()}_SQL"), small_tables) == []
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
+    """The same on a copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = str(data_root / "odd")
+    df = getattr(jobs, name)(spark, odd)
+    assert compare(df, getattr(star_sql, f"{name.upper()}_SQL"), odd) == []
