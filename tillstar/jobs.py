@@ -64,26 +64,32 @@ def customer_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item dimension: cleaned catalog rows plus the UNKNOWN_ITEM member when the catalog lacks one."""
     return Star.from_tables(spark, tables_dir).dim_item
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension: current members, inferred till customers and the guest and unknown members."""
     return Star.from_tables(spark, tables_dir).dim_customer
 
 
 def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store dimension: distinct store id, city and region reported by the tills (conflicts kept)."""
     return Star.from_tables(spark, tables_dir).dim_store
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free calendar from the first to the last parsed sale date."""
     return Star.from_tables(spark, tables_dir).dim_date
 
 
 def fct_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line fact: netted lines, current price, signed revenue and an equal share of the order."""
     return Star.from_tables(spark, tables_dir).fct_order_items
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order fact rolled up from the line fact: counts, signed revenue and the return-only flag."""
     return Star.from_tables(spark, tables_dir).fct_orders
 
 
@@ -99,133 +105,162 @@ SAMPLE_SLICERS = reports.Slicers(
 
 
 def kpi_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards over the whole star: revenue, orders, average order value, units sold and returned."""
     s = Star.from_tables(spark, tables_dir)
     return reports.kpi_overview(s.fct_orders, s.fct_order_items)
 
 
 def sliced_kpi_overview(spark: SparkSession, tables_dir: str, slicers: reports.Slicers = SAMPLE_SLICERS) -> DataFrame:
+    """Headline cards under dashboard slicers (date range, stores, customer types, categories)."""
     s = Star.from_tables(spark, tables_dir)
     return reports.sliced_kpi_overview(s.fct_orders, s.fct_order_items, s.dim_customer, s.dim_item, slicers)
 
 
 def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per store, ranked by revenue."""
     return reports.store_performance(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def daily_revenue_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue and orders per sale day."""
     return reports.daily_revenue_orders(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def daily_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per sale day and store."""
     return reports.daily_store_revenue(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day orders, revenue, average order value and units, with a grand-total row."""
     s = Star.from_tables(spark, tables_dir)
     return reports.daily_summary(s.fct_orders, s.fct_order_items)
 
 
 def weekly_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per store and Monday-starting week."""
     return reports.weekly_store_revenue(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def store_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly store revenue beside the store's previous week, with the change."""
     return reports.store_week_over_week(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per day of the week."""
     return reports.weekday_revenue_profile(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per store and hour of day, for staffing."""
     return reports.hourly_sales_profile(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue by number of lines per order."""
     return reports.basket_size_distribution(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def region_store_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region and store rollup with region subtotals and a grand total."""
     s = Star.from_tables(spark, tables_dir)
     return reports.region_store_rollup(s.fct_orders, s.dim_store)
 
 
 def tier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per loyalty tier of the buying customer."""
     s = Star.from_tables(spark, tables_dir)
     return reports.tier_performance(s.fct_orders, s.dim_customer)
 
 
 def orders_by_customer_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per customer type (member, inferred, guest, unknown)."""
     s = Star.from_tables(spark, tables_dir)
     return reports.orders_by_customer_type(s.fct_orders, s.dim_customer)
 
 
 def tier_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier and customer-type rollup with subtotals and a grand total."""
     s = Star.from_tables(spark, tables_dir)
     return reports.tier_breakdown(s.fct_orders, s.dim_customer)
 
 
 def customer_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: type, tier, orders, revenue, first and last day, stores visited."""
     s = Star.from_tables(spark, tables_dir)
     return reports.customer_spend_summary(s.fct_orders, s.dim_customer)
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-spending identified customers."""
     s = Star.from_tables(spark, tables_dir)
     return reports.top_customers(s.fct_orders, s.dim_customer)
 
 
 def signup_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-spending till emails not yet in the loyalty programme."""
     s = Star.from_tables(spark, tables_dir)
     return reports.signup_targets(s.fct_orders, s.dim_customer)
 
 
 def order_value_quantiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per store."""
     return reports.order_value_quantiles_by_store(Star.from_tables(spark, tables_dir).fct_orders)
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue per item category and its share of the total."""
     s = Star.from_tables(spark, tables_dir)
     return reports.revenue_by_category(s.fct_order_items, s.dim_item)
 
 
 def orders_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fractional orders per category, so categories add up to total orders."""
     s = Star.from_tables(spark, tables_dir)
     return reports.orders_by_category(s.fct_order_items, s.fct_orders, s.dim_item)
 
 
 def item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: units, revenue, revenue share and fractional orders, ranked by revenue."""
     s = Star.from_tables(spark, tables_dir)
     return reports.item_performance(s.fct_order_items, s.fct_orders)
 
 
 def store_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue per store and item category."""
     s = Star.from_tables(spark, tables_dir)
     return reports.store_category_matrix(s.fct_order_items, s.dim_item)
 
 
 def monthly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue and units per calendar month and item category."""
     s = Star.from_tables(spark, tables_dir)
     return reports.monthly_category_revenue(s.fct_order_items, s.dim_item)
 
 
 def item_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per item and day, the base series for demand planning."""
     return reports.item_daily_units(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
 def item_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per item and the share returned."""
     return reports.item_return_rate(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
 def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units returned and the value of returned items per store."""
     return reports.returns_by_store(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five items with the most units sold."""
     return reports.top_items(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
 def item_pair_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items sold together, with the number of transactions selling both."""
     return reports.item_pair_baskets(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
@@ -233,22 +268,27 @@ def item_pair_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_quality_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: guest, invalid-contact, email and unreadable-time till rows."""
     return audits.contact_quality_by_store(Star.from_tables(spark, tables_dir).stg_pos_orders)
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered till file: rows, unreadable times, late rows and the longest delay."""
     return audits.late_arrivals_report(read_feed(spark, tables_dir, "pos_feed"))
 
 
 def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, with versions and load times."""
     return audits.duplicate_transactions(read_feed(spark, tables_dir, "pos_feed"))
 
 
 def loyalty_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of loyalty tier in a member's history."""
     return audits.loyalty_tier_transitions(read_feed(spark, tables_dir, "loyalty_feed"))
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct email customers per store."""
     return audits.approx_distinct_customers_by_store(Star.from_tables(spark, tables_dir).stg_pos_orders)
 
 
@@ -256,59 +296,72 @@ def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) ->
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values occurring more than once in the declared silver and gold keys."""
     return checks.check_unique_keys(Star.from_tables(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of every column declared not null."""
     return checks.check_not_null(Star.from_tables(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier, contact-type and customer-type values outside their accepted lists."""
     return checks.check_accepted_values(Star.from_tables(spark, tables_dir))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign-key values in silver and gold with no parent row."""
     return checks.check_relationships(Star.from_tables(spark, tables_dir))
 
 
 def reconcile_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units re-read from raw baskets against the line fact; a row only when they differ."""
     s = Star.from_tables(spark, tables_dir)
     return checks.reconcile_quantity(s.feeds.pos, s.fct_order_items)
 
 
 def reconcile_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw transaction ids against the order count; a row only when they differ."""
     s = Star.from_tables(spark, tables_dir)
     return checks.reconcile_order_count(s.feeds.pos, s.fct_orders)
 
 
 def reconcile_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue recomputed from silver against the order fact; a row only when they differ."""
     s = Star.from_tables(spark, tables_dir)
     return checks.reconcile_revenue(s.stg_pos_order_items, s.stg_catalog, s.fct_orders)
 
 
 def check_fraction_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose line fractions miss 1 by more than the tolerance."""
     return checks.check_fraction_sums(Star.from_tables(spark, tables_dir).fct_order_items)
 
 
 def check_latest_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails whose member row is missing or stale, and members with no silver email."""
     s = Star.from_tables(spark, tables_dir)
     return checks.check_latest_members(s.stg_customers, s.dim_customer)
 
 
 def check_uncatalogued_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: codes sold at the till that the catalog does not list."""
     s = Star.from_tables(spark, tables_dir)
     return checks.check_uncatalogued_items(s.stg_pos_order_items, s.stg_catalog)
 
 
 def check_unsplit_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: catalog items in category Unknown only because of an unsplit description."""
     return checks.check_unsplit_descriptions(Star.from_tables(spark, tables_dir).stg_catalog)
 
 
 def check_hidden_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: a code both sold and returned in one transaction, hidden by netting."""
     return checks.check_hidden_returns(read_feed(spark, tables_dir, "pos_feed"))
 
 
 def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems of the built gold tables against their contract of columns, types and keys."""
     s = Star.from_tables(spark, tables_dir)
     gold = {name: s.table(name) for name in ["dim_customer", "dim_date", "dim_item", "dim_store",
                                              "fct_order_items", "fct_orders"]}
@@ -332,10 +385,12 @@ def feed_file_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor CSV records whose width after the overflow merge differs from the header."""
     return csv_files.feed_file_rejects(read_feed(spark, tables_dir, "feed_files"))
 
 
 def feed_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor file: data records, records kept and records rejected."""
     return csv_files.feed_ingest_counts(read_feed(spark, tables_dir, "feed_files"))
 
 
