@@ -25,15 +25,18 @@ def test_no_python_evaluation(spark, small_tables, name):
 
 
 def test_fact_line_data_shuffled_once(spark, small_tables):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(200 * 1024))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(20 * 1024))
     try:
         df = jobs.fct_orders(spark, small_tables)
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # line data: one repartition by tx_id; headers: one exchange to meet it
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    # line data and header rows are each repartitioned by transaction id once;
+    # the join, the line count and the roll-up add no further exchange on it
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    by_transaction = [line for line in exchanges if "tx_id" in line]
+    assert len(by_transaction) == 2
+    assert all("REPARTITION_BY_COL" in line for line in by_transaction)
 
 
 def test_scans_prune_columns(spark, small_tables):

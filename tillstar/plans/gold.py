@@ -107,7 +107,7 @@ def fold_unknown_codes(lines: DataFrame, dim_item_df: DataFrame) -> DataFrame:
     UNKNOWN_ITEM, and lines are netted again so all unknown codes of an
     order make one line.  Keeps the input's tx_id partitioning."""
     known = (dim_item_df.select(F.col("item_code").alias("known_code"))
-             .where(F.col("known_code").isNotNull()).distinct())
+             .where(F.col("known_code").isNotNull()).dropDuplicates())
     folded = (lines.join(known, lines["item_code"] == known["known_code"], "left")
               .select("tx_id", F.coalesce("known_code", F.lit(UNKNOWN_ITEM)).alias("item_code"), "quantity"))
     return silver.net_lines(folded)

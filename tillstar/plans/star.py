@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.plans import gold, silver
 from tillstar.sources.feeds import Feeds
@@ -71,7 +72,11 @@ class Star:
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return gold.fct_order_items(gold.lines_by_transaction(self.feeds.pos), self.stg_pos_orders, self.dim_item)
+        # Headers are parsed after being hash-partitioned by transaction id: the
+        # join needs that partitioning anyway, and parsing then runs in every
+        # shuffle partition instead of only in the scan's input splits.
+        headers = silver.stg_pos_orders(self.feeds.pos.repartition(F.trim("tx_id")))
+        return gold.fct_order_items(gold.lines_by_transaction(self.feeds.pos), headers, self.dim_item)
 
     @cached_property
     def fct_orders(self) -> DataFrame:
