@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,21 +79,33 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _stage_all(frames: dict[str, DataFrame], staging_dir: str) -> dict[str, DataFrame]:
+    """Write independent tables concurrently (one Spark job each) and read them back."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(_stage, df, f"{staging_dir}/{name}") for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def stage_star(feeds: Feeds, staging_dir: str) -> LoadedStar:
-    """Write silver, then gold built from the staged silver; return the staged tables."""
+    """Write silver, then gold built from the staged silver; return the staged tables.
+
+    Tables that do not depend on each other are written concurrently: the
+    four silver tables, then the four dimensions, then the two facts.
+    """
     star = Star(feeds)
-    staged: dict[str, DataFrame] = {}
-    for name in SILVER_TABLES:
-        staged[name] = _stage(star.table(name), f"{staging_dir}/{name}")
-    staged["dim_item"] = _stage(gold.dim_item(staged["stg_catalog"]), f"{staging_dir}/dim_item")
+    staged = _stage_all({name: star.table(name) for name in SILVER_TABLES}, staging_dir)
     members = silver.members_from_history(staged["stg_customers"])
-    staged["dim_customer"] = _stage(gold.dim_customer(members, staged["stg_pos_orders"]),
-                                    f"{staging_dir}/dim_customer")
-    staged["dim_store"] = _stage(gold.dim_store(staged["stg_pos_orders"]), f"{staging_dir}/dim_store")
-    staged["dim_date"] = _stage(gold.dim_date(staged["stg_pos_orders"]), f"{staging_dir}/dim_date")
+    dim_item = gold.dim_item(staged["stg_catalog"])
+    staged.update(_stage_all({
+        "dim_item": dim_item,
+        "dim_customer": gold.dim_customer(members, staged["stg_pos_orders"]),
+        "dim_store": gold.dim_store(staged["stg_pos_orders"]),
+        "dim_date": gold.dim_date(staged["stg_pos_orders"]),
+    }, staging_dir))
     lines = staged["stg_pos_order_items"].repartition("tx_id")
     staged["fct_order_items"] = _stage(
-        gold.fct_order_items(lines, staged["stg_pos_orders"], staged["dim_item"]), f"{staging_dir}/fct_order_items")
+        gold.fct_order_items(lines, staged["stg_pos_orders"].repartition("tx_id"), staged["dim_item"]),
+        f"{staging_dir}/fct_order_items")
     staged["fct_orders"] = _stage(gold.fct_orders(staged["fct_order_items"]), f"{staging_dir}/fct_orders")
     return LoadedStar(staged, feeds)
 
