@@ -63,3 +63,18 @@ def test_csv_repair_on_random_files(spark):
     files = [random_file(rnd, i) for i in range(300)]
     df = spark.createDataFrame(files, FEED_FILES)
     assert spark_result(df) == brute_force(files)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_tables):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    answers = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            star = Star.from_tables(spark, small_tables)
+            answers.append((Counter(tuple(r) for r in star.fct_orders.collect()),
+                            Counter(tuple(r) for r in star.stg_customers.collect()),
+                            Counter(tuple(r) for r in star.dim_date.collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert answers[0] == answers[1] == answers[2]
