@@ -95,3 +95,26 @@ def test_quality_operators(spark):
     right = spark.createDataFrame([(3,)], "x long")
     assert Q.differing_totals(left, right, "l", "r").count() == 0
     assert Q.differing_totals(left, spark.createDataFrame([(4,)], "x long"), "l", "r").count() == 1
+
+
+def test_item_pairs_split_large_baskets(spark):
+    from tillstar.plans.reports import item_pair_baskets
+
+    rnd = random.Random(11)
+    # made-up baskets: many small ones and one very large one
+    rows = [(f"T{t}", f"I{rnd.randint(0, 30)}", rnd.choice([1, 2, -1])) for t in range(60) for _ in range(4)]
+    rows += [("BIG", f"I{i}", 1) for i in range(120)] + [("BIG", "I5", 2), ("BIG", "I7", -1)]
+    df = spark.createDataFrame(rows, "tx_id string, item_code string, quantity int")
+    baskets = {}
+    for tx, item, q in rows:
+        if q > 0:
+            baskets.setdefault(tx, set()).add(item)
+    want = Counter()
+    for items in baskets.values():
+        ordered = sorted(items)
+        for i, x in enumerate(ordered):
+            for y in ordered[i + 1:]:
+                want[(x, y)] += 1
+    for block_lines in (2000, 7):
+        got = {(r.item_a, r.item_b): r.baskets for r in item_pair_baskets(df, block_lines).collect()}
+        assert got == dict(want)

@@ -400,21 +400,40 @@ def top_items(fct_order_items: DataFrame, k: int = 5) -> DataFrame:
     return best.select("rank", "item_code", "units_sold")
 
 
-def item_pair_baskets(fct_order_items: DataFrame) -> DataFrame:
+def item_pair_baskets(fct_order_items: DataFrame, block_lines: int = 2000) -> DataFrame:
     """Unordered pairs of different codes sold together, with the number of
     transactions selling both.
 
     Lines are reduced to distinct (tx_id, item_code) sales, partitioned by
-    tx_id, and self-joined on tx_id with ``a < b``, so every pair is emitted
-    once per transaction and the count is a plain map-side combined count.
-    The work is the sum over baskets of C(lines, 2), the size of the answer's
-    support; a transaction that is very large lands in one join partition,
-    which adaptive execution splits as a skewed join.
+    tx_id.  Transactions of at most ``block_lines`` codes are self-joined
+    on tx_id in place, with no further shuffle.  Larger ones are split into
+    blocks of codes (by a hash of the code), and each line is copied to the
+    block pairs it belongs to, so each (transaction, block, block) join runs
+    in its own task and every pair is still formed exactly once.  The count
+    is a map-side combined aggregate.
     """
     sold = (fct_order_items.where((F.col("quantity") > 0) & F.col("tx_id").isNotNull()
                                   & F.col("item_code").isNotNull())
             .select("tx_id", "item_code").repartition("tx_id").dropDuplicates(["tx_id", "item_code"]))
-    a = sold.select("tx_id", F.col("item_code").alias("item_a"))
-    b = sold.select("tx_id", F.col("item_code").alias("item_b"))
-    pairs = a.join(b, "tx_id").where(F.col("item_a") < F.col("item_b"))
+    sizes = sold.groupBy("tx_id").agg(F.count(F.lit(1)).alias("codes"))
+    sized = sold.join(sizes, "tx_id")
+    small = sized.where(F.col("codes") <= block_lines).select("tx_id", "item_code")
+    pairs_small = (small.select("tx_id", F.col("item_code").alias("item_a"))
+                   .join(small.select("tx_id", F.col("item_code").alias("item_b")), "tx_id")
+                   .where(F.col("item_a") < F.col("item_b")))
+    big = sized.where(F.col("codes") > block_lines)
+    blocks = F.ceil(F.col("codes") / F.lit(block_lines)).cast("int")
+    blocked = big.select("tx_id", "item_code", blocks.alias("blocks")).withColumn(
+        "block", F.pmod(F.xxhash64("item_code"), F.col("blocks")).cast("int"))
+    copies = blocked.select("tx_id", "item_code", "block",
+                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    keyed = copies.select("tx_id", "item_code", "block", F.least("block", "other").alias("lo"),
+                          F.greatest("block", "other").alias("hi")).repartition("tx_id", "lo", "hi")
+    a = keyed.select("tx_id", "lo", "hi", F.col("item_code").alias("item_a"), F.col("block").alias("block_a"))
+    b = keyed.select("tx_id", "lo", "hi", F.col("item_code").alias("item_b"), F.col("block").alias("block_b"))
+    own_pair = (((F.col("block_a") == F.col("lo")) & (F.col("block_b") == F.col("hi")))
+                | ((F.col("block_a") == F.col("hi")) & (F.col("block_b") == F.col("lo"))))
+    pairs_big = (a.join(b, ["tx_id", "lo", "hi"]).where((F.col("item_a") < F.col("item_b")) & own_pair)
+                 .select("tx_id", "item_a", "item_b"))
+    pairs = pairs_small.unionByName(pairs_big)
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
