@@ -118,3 +118,22 @@ def test_item_pairs_split_large_baskets(spark):
     for block_lines in (2000, 7):
         got = {(r.item_a, r.item_b): r.baskets for r in item_pair_baskets(df, block_lines).collect()}
         assert got == dict(want)
+
+
+def test_with_previous_matches_lag(spark):
+    from pyspark.sql import Window
+
+    from tillstar.operators.ranking import with_previous
+
+    rnd = random.Random(5)
+    # made-up histories, one key holding most rows
+    rows = {(rnd.choice(["a", "b", None]), rnd.randint(0, 400), rnd.choice(["x", None]), rnd.choice(["G", "S"]))
+            for _ in range(300)}
+    rows |= {("hot", i, "n", rnd.choice(["G", "S"])) for i in range(900)}
+    df = spark.createDataFrame(sorted(rows, key=str), "k string, t int, name string, tier string").repartition(5)
+    got = with_previous(df, "k", ["t", "name", "tier"], ["tier", "t"])
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("name").asc_nulls_last(),
+                                        F.col("tier").asc_nulls_last())
+    want = df.select("*", F.lag("tier").over(w).alias("previous_tier"), F.lag("t").over(w).alias("previous_t"))
+    cols = ["k", "t", "name", "tier", "previous_tier", "previous_t"]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())

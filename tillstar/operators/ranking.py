@@ -42,3 +42,32 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
+                  prefix: str = "previous_") -> DataFrame:
+    """Add, for every row, ``columns`` of the previous row of the same key in
+    ascending ``order`` (NULLs last); NULL for a key's first row.
+
+    Same answer as ``lag`` over ``Window.partitionBy(key)``, but a key with a
+    huge share of the rows is not ordered in one task: the range-partitioned
+    sort splits it across partitions, each piece is ordered locally, and the
+    first row of a piece takes the last row of the key's preceding piece.
+    ``order`` must be a strict order within a key.
+    """
+    sort = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]]
+    ordered = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id())
+    piece = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    local = ordered.select("*", F.row_number().over(piece).alias("_pos"),
+                           *[F.lag(c).over(piece).alias(f"{prefix}{c}") for c in columns])
+    last_key = F.struct(*[e for c in order for e in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}"))],
+                        F.struct(*columns).alias("row"))
+    pieces = ordered.groupBy("_part", key).agg(F.max(last_key).alias("_last"))
+    before = pieces.select(F.col("_part").alias("_bpart"), F.col(key).alias("_bkey"),
+                           F.lag("_last").over(Window.partitionBy(key).orderBy("_part")).alias("_prev"))
+    same_piece = (F.col("_part") == F.col("_bpart")) & F.col(key).eqNullSafe(F.col("_bkey"))
+    joined = local.join(before, same_piece, "left").drop("_bpart", "_bkey")
+    for c in columns:
+        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_pos") == 1, F.col(f"_prev.row.{c}"))
+                                   .otherwise(F.col(f"{prefix}{c}")))
+    return joined.drop("_part", "_pos", "_prev")

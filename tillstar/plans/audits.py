@@ -8,10 +8,11 @@ skewed store or a transaction resent many times costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import parse_till_timestamp
+from tillstar.operators.ranking import with_previous
 from tillstar.plans import silver
 
 MICROS_PER_DAY = 86_400_000_000
@@ -61,17 +62,17 @@ def loyalty_tier_transitions(loyalty_feed: DataFrame) -> DataFrame:
     """Every change of cleaned tier between consecutive records of a member.
 
     Exact repeats count once; records are ordered by update time, then
-    name, then tier (NULL names last, as in the latest-record rule).
+    name, then tier (NULL names last, as in the latest-record rule).  The
+    previous record comes from :func:`with_previous`, so a member with a
+    huge history is not ordered in one task.
     """
     history = (silver.clean_customers(loyalty_feed)
                .where(F.col("cust_email").isNotNull() & F.col("updated_at").isNotNull())
                .distinct())
-    order = Window.partitionBy("cust_email").orderBy(
-        F.col("updated_at").asc_nulls_last(), F.col("full_name").asc_nulls_last(), F.col("tier").asc_nulls_last())
-    with_previous = history.withColumn("from_tier", F.lag("tier").over(order))
-    changed = with_previous.where(F.col("from_tier").isNotNull() & (F.col("from_tier") != F.col("tier")))
-    return changed.select("cust_email", F.col("updated_at").alias("changed_at"), "from_tier",
-                          F.col("tier").alias("to_tier"))
+    paired = with_previous(history, "cust_email", ["updated_at", "full_name", "tier"], ["tier"])
+    changed = paired.where(F.col("previous_tier").isNotNull() & (F.col("previous_tier") != F.col("tier")))
+    return changed.select("cust_email", F.col("updated_at").alias("changed_at"),
+                          F.col("previous_tier").alias("from_tier"), F.col("tier").alias("to_tier"))
 
 
 def customer_first_seen(stg_pos_orders: DataFrame) -> DataFrame:
