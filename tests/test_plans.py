@@ -24,7 +24,7 @@ def test_no_python_evaluation(spark, small_tables, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_fact_line_data_shuffled_once(spark, small_tables):
+def test_fact_line_data_shuffled_by_transaction_once(spark, small_tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(20 * 1024))
     try:
         df = jobs.fct_orders(spark, small_tables)
@@ -34,11 +34,15 @@ def test_fact_line_data_shuffled_once(spark, small_tables):
     # line data and header rows are each repartitioned by transaction id once;
     # the join, the line count and the roll-up add no further exchange on it
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
-    by_transaction = [line for line in exchanges if "tx_id" in line]
-    assert len(by_transaction) == 2
-    assert all("REPARTITION_BY_COL" in line for line in by_transaction)
+    by_transaction = [line for line in exchanges if "REPARTITION_BY_COL" in line]
+    netting = [line for line in exchanges if "tx_id" in line and "item_code" in line]
+    # netting combines map-side, then netted lines and header rows are each
+    # partitioned by transaction once; nothing else reshuffles by tx_id
+    assert len(by_transaction) == 2 and len(netting) == 1
+    assert len([line for line in exchanges if "tx_id" in line]) == 3
 
 
 def test_scans_prune_columns(spark, small_tables):
     plan = physical_plan(jobs.fct_orders(spark, small_tables))
     assert "ReadSchema: struct<tx_id:string,items_sold:string>" in plan
+    assert "ReadSchema: struct<tx_id:string,sale_timestamp:string,customer_contact:string,store_metadata:string>" in plan

@@ -1,11 +1,11 @@
 """Gold layer: the star schema of four dimensions and two facts.
 
-Partitioning plan for the facts: till rows are hash-partitioned by the
-trimmed transaction id once, before the basket is exploded.  Netting the
-lines, folding unknown codes, joining the order header, counting lines
-per order and rolling lines up into orders all cluster on ``tx_id``, so
-they reuse that one partitioning; only the header side of the join is
-shuffled to meet it.  The item dimension is catalog-sized (it does not
+Partitioning plan for the facts: basket tokens are netted per
+(tx_id, item_code) with map-side combining, and the netted lines are then
+hash-partitioned by transaction id.  Folding unknown codes, joining the
+order header, counting lines per order and rolling lines up into orders
+all cluster on ``tx_id``, so they reuse that partitioning; the header rows
+are partitioned by transaction id once too, before they are parsed.  The item dimension is catalog-sized (it does not
 grow with sales), so the planner broadcasts it when its estimated size
 is under the broadcast threshold and falls back to a shuffle join above
 it.
@@ -92,14 +92,12 @@ def dim_date(stg_pos_orders: DataFrame) -> DataFrame:
 def lines_by_transaction(pos_feed: DataFrame) -> DataFrame:
     """Netted (tx_id, item_code, quantity) lines, hash-partitioned by tx_id.
 
-    Till rows are repartitioned by their trimmed id before the basket is
-    exploded: this is the one shuffle of line data on the way to both facts.
+    Tokens are netted per (tx_id, item_code) first, combined map-side, so a
+    transaction delivered many times is reduced before any shuffle; only the
+    netted lines are then repartitioned by tx_id, the partitioning that
+    folding, the header join, the line count and the order roll-up reuse.
     """
-    records = pos_feed.select(F.trim("tx_id").alias("tx_id"), "items_sold").repartition("tx_id")
-    exploded = records.select("tx_id", F.explode(basket.split_basket(F.col("items_sold"))).alias("raw"))
-    token = F.trim("raw")
-    return silver.net_lines(exploded.select(
-        "tx_id", basket.token_code(token).alias("item_code"), basket.token_quantity(token).alias("quantity")))
+    return silver.stg_pos_order_items(pos_feed).repartition("tx_id")
 
 
 def fold_unknown_codes(lines: DataFrame, dim_item_df: DataFrame) -> DataFrame:
