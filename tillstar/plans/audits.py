@@ -84,12 +84,22 @@ def customer_first_seen(stg_pos_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"))
 
 
-def approx_distinct_customers_by_store(stg_pos_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct email customers per store.
-
-    Sketches are built per task and merged, so the estimate costs a fixed
-    amount of memory per store regardless of traffic.
+def approx_distinct_customers_by_store(stg_pos_orders: DataFrame, relative_error: float = 0.01,
+                                       exact_below: int = 1000) -> DataFrame:
+    """Distinct email customers per store: exact for small stores, estimated for large ones.
+
+    A HyperLogLog++ sketch per store (built per task and merged, fixed memory
+    per store) estimates every store.  Stores estimated below about
+    ``exact_below`` customers, where one hash collision would already be a
+    large relative error, are then counted exactly: only their rows feed a
+    distinct aggregate, combined map-side, so the exact pass stays small.
     """
-    emails = stg_pos_orders.where(F.col("contact_type") == "email")
-    return emails.groupBy("store_id").agg(
-        F.approx_count_distinct("customer_contact", relative_error).cast("double").alias("distinct_customers"))
+    emails = stg_pos_orders.where(F.col("contact_type") == "email").select("store_id", "customer_contact")
+    estimate = emails.groupBy("store_id").agg(
+        F.approx_count_distinct("customer_contact", relative_error).alias("estimate"))
+    small = estimate.where(F.col("estimate") < F.lit(int(exact_below * 1.1))).select(F.col("store_id").alias("small_store"))
+    in_small = emails.join(small, emails["store_id"].eqNullSafe(small["small_store"]), "left_semi")
+    exact = in_small.groupBy(F.col("store_id").alias("exact_store")).agg(
+        F.count_distinct("customer_contact").alias("exact"))
+    joined = estimate.join(exact, estimate["store_id"].eqNullSafe(exact["exact_store"]), "left")
+    return joined.select("store_id", F.coalesce("exact", "estimate").cast("double").alias("distinct_customers"))
