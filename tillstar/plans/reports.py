@@ -415,8 +415,9 @@ def item_pair_baskets(fct_order_items: DataFrame, block_lines: int = 2000) -> Da
     sold = (fct_order_items.where((F.col("quantity") > 0) & F.col("tx_id").isNotNull()
                                   & F.col("item_code").isNotNull())
             .select("tx_id", "item_code").repartition("tx_id").dropDuplicates(["tx_id", "item_code"]))
-    sizes = sold.groupBy("tx_id").agg(F.count(F.lit(1)).alias("codes"))
-    sized = sold.join(sizes, "tx_id")
+    # sold is partitioned by tx_id, so this count needs no shuffle; a basket's
+    # codes are at most the catalog's codes plus UNKNOWN_ITEM
+    sized = sold.withColumn("codes", F.count(F.lit(1)).over(Window.partitionBy("tx_id")))
     small = sized.where(F.col("codes") <= block_lines).select("tx_id", "item_code")
     pairs_small = (small.select("tx_id", F.col("item_code").alias("item_a"))
                    .join(small.select("tx_id", F.col("item_code").alias("item_b")), "tx_id")
