@@ -6,16 +6,64 @@ the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``pages``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.llm.decontamination import benchmark_hits
+from tillstar.llm.exact_duplicates import exact_duplicates
 from tillstar.llm.near_duplicates import near_duplicates
+from tillstar.llm.packing import pack
 from tillstar.llm.tables import read_table
+from tillstar.llm.toxicity import toxicity_scorer
 
 NEAR_SHINGLE_WORDS = 2
 NEAR_PERCENT = 80
 
 
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return near_duplicates(read_table(spark, tables, "documents"), shingle_words=NEAR_SHINGLE_WORDS,
                            percent=NEAR_PERCENT)
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, by a checksum of their ids, from which no label is learned."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, tables, "labels").where(~_held_out(F.col("doc_id")))
+
+
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, tables, "documents")
+    score = toxicity_scorer(docs, training_labels(spark, tables))
+    return (docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the benchmark passages found in it."""
+    hits = benchmark_hits(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                       (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048."""
+    return pack(read_table(spark, tables, "documents"), tokenizer_path())
+
+
+def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the group of equal texts that it belongs to."""
+    return exact_duplicates(read_table(spark, tables, "documents"))

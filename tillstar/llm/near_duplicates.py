@@ -26,6 +26,8 @@ BUCKET_BITS, MANTISSA_BITS = 8, 10
 BUCKETS = 1 << BUCKET_BITS
 BAND_REGISTERS = 6
 BANDS = BUCKETS // BAND_REGISTERS
+# For each bucket, all buckets in a random order: where an empty one looks for a value.
+DONORS = np.random.default_rng(7).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint8), (BUCKETS, 1)), axis=1)
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
@@ -49,10 +51,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """A key per band of registers; an empty register takes the value of the next filled one."""
-    filled = np.flatnonzero(sketch)
-    donors = filled[np.searchsorted(filled, np.arange(BUCKETS)) % len(filled)]
-    dense = sketch[donors].astype(np.uint64)[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS)
+    """A key per band of registers; an empty register takes the value of its first filled donor."""
+    empty = np.flatnonzero(sketch == 0)
+    dense = sketch.astype(np.uint64)
+    dense[empty] = sketch[DONORS[empty, np.argmax((sketch != 0)[DONORS[empty]], axis=1)]]
+    dense = dense[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     with np.errstate(over="ignore"):
         for column in dense.T:

@@ -61,3 +61,12 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], s
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``dropped``.
+
+    The ids are written first, so that Spark knows their size: it broadcasts a
+    short list and shuffles for a long one.  Rows without an id stay.
+    """
+    return docs.join(staged(dropped.select("doc_id").distinct(), purpose), "doc_id", "left_anti").select(*docs.columns)
