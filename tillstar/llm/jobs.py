@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.decontamination import benchmark_hits
 from tillstar.llm.exact_duplicates import exact_duplicates
+from tillstar.llm.html_text import extract_main_text
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.packing import pack
+from tillstar.llm.secrets import secret_spans
 from tillstar.llm.tables import read_table
 from tillstar.llm.toxicity import toxicity_scorer
 
@@ -67,3 +69,23 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the group of equal texts that it belongs to."""
     return exact_duplicates(read_table(spark, tables, "documents"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    return (extract_main_text(read_table(spark, tables, "pages"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the secrets found in it, in plain sight and under encodings."""
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_spans(read_table(spark, tables, "documents")).select(
+        "doc_id", *map(count, ("assign", "access", "hex")),
+        F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
