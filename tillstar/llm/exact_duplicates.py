@@ -39,9 +39,10 @@ def name_in_order(df: DataFrame, keys: list[str], row: list[str]) -> DataFrame:
                             "_share": F.pmod(F.xxhash64(*row), F.lit(SALTS))})
     near = Window.partitionBy("_part", "_share").orderBy(*keys)
     ranked = dealt.withColumns({"_rank": F.rank().over(near), "_place": F.row_number().over(near)})
-    # Reading the row's columns here too lets both uses of ``ranked`` share one shuffle.
-    read = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in row])
-    first = ranked.where((F.col("_rank") == F.col("_place")) & read)
+    # The second condition always holds.  It reads the columns that the other use of
+    # ``ranked`` needs, so that Spark shuffles the keys once for both.
+    same = F.pmod(F.xxhash64(*row), F.lit(SALTS)) == F.col("_share")
+    first = ranked.where((F.col("_rank") == F.col("_place")) & same)
     rank = F.dense_rank().over(Window.partitionBy("_part").orderBy(*keys))
     names = first.select("_part", "_share", "_rank",
                          (F.shiftleft(F.col("_part").cast("long"), RANK_BITS) + rank).alias("name"))
