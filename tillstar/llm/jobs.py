@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.decontamination import benchmark_hits
 from tillstar.llm.exact_duplicates import exact_duplicates
 from tillstar.llm.html_text import extract_main_text
+from tillstar.llm.importance import resample
+from tillstar.llm.licenses import license_notices
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.packing import pack
 from tillstar.llm.secrets import secret_spans
@@ -89,3 +91,14 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
     return secret_spans(read_table(spark, tables, "documents")).select(
         "doc_id", *map(count, ("assign", "access", "hex")),
         F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def quality_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its weight against the good ones, and whether it is in the half to train on."""
+    good = read_table(spark, tables, "labels").where("quality = 1")
+    return resample(read_table(spark, tables, "documents"), good)
+
+
+def licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the licence notices found in it."""
+    return license_notices(read_table(spark, tables, "documents"))

@@ -140,7 +140,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = classes.select("doc_id", F.explode("bands").alias("key"))
     buckets = staged(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                      .where("n > 1").select("key", "first"), "near-buckets")
-    candidates = keys.join(buckets, "key").where("doc_id != first").select("doc_id", "first").distinct()
+    # A document has at most one first document per band; linking all of them to the smallest keeps the graph small.
+    firsts = (keys.join(buckets, "key").groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+              .select(F.array_min("firsts").alias("one"), F.explode(F.array_union("firsts", F.array("doc_id"))).alias("two")))
+    candidates = firsts.where("one != two").distinct()
     groups = connected_components(candidates)
     links = _links(rows, groups, classes, shingle_words, percent, block_shingles)
     linked = connected_components(links).select(F.col("node").alias("class_id"), "component")

@@ -8,7 +8,9 @@ space, and when too many are open the fullest closes first.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,35 +21,53 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.tables import map_rows
 
+MARKS = ".,;:!?%$#&*()"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class ChunkTokenizer(dict):
+class ChunkTokenizer:
     """Token ids of a text by a tokenizer that drops white space, one chunk between spaces at a time.
 
-    Maps a chunk to its ids as little-endian 32-bit numbers and remembers at
-    most ``held`` chunks.
+    Remembers the ids, as little-endian 32-bit numbers, of about ``held``
+    chunks: those used since the memory last filled up, and the ones before.
     """
 
     def __init__(self, path: str, held: int = 400_000) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer, self.held = Tokenizer.from_file(path), held
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, chunks: set[str]) -> dict[str, bytes]:
+        found = {chunk: self.older[chunk] for chunk in chunks if chunk in self.older}
+        new = [chunk for chunk in chunks if chunk not in found and chunk not in self.recent]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        found.update((chunk, array("I", e.ids).tobytes()) for chunk, e in zip(new, encoded))
+        return found
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, forgetting the others when there are too many."""
-        if len(self) + len(chunks) > self.held:
-            self.clear()
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        self.update((chunk, np.array(e.ids, dtype="<u4").tobytes()) for chunk, e in zip(chunks, encoded))
+    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of new chunks.  Marks after a letter are tokens of their own, so both sides are looked up apart."""
+        split = {}
+        for chunk in chunks:
+            word = chunk.rstrip(MARKS)
+            if word != chunk and word[-1:].isalpha():
+                split[chunk] = word, chunk[len(word):]
+        parts = self._encode({part for chunk in chunks for part in split.get(chunk, (chunk,))})
+        self.recent.update(parts)
+        found = {chunk: self.recent[word] + self.recent[marks] for chunk, (word, marks) in split.items()}
+        self.recent.update(found)
+        return parts | found
 
     def ids(self, text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
-        found = list(map(self.get, chunks))
+        found = list(map(self.recent.get, chunks))
         if None in found:
-            self._learn(list({chunk for chunk, known in zip(chunks, found) if known is None}))
-            found = [self[chunk] if known is None else known for chunk, known in zip(chunks, found)]
+            learned = self._learn({chunk for chunk, known in zip(chunks, found) if known is None})
+            found = [learned[chunk] if known is None else known for chunk, known in zip(chunks, found)]
+            if len(self.recent) > self.held // 2:
+                self.older, self.recent = self.recent, {}
         return b"".join(found)
 
 
