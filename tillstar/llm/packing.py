@@ -26,13 +26,13 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class ChunkTokenizer:
-    """Token ids of a text by a tokenizer that drops white space, one chunk between spaces at a time.
+    """Token ids of a text by a tokenizer that drops case and white space, one chunk between spaces at a time.
 
     Remembers the ids, as little-endian 32-bit numbers, of about ``held``
     chunks: those used since the memory last filled up, and the ones before.
     """
 
-    def __init__(self, path: str, held: int = 400_000) -> None:
+    def __init__(self, path: str, held: int = 1_600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -48,12 +48,19 @@ class ChunkTokenizer:
         return found
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        """Ids of new chunks.  Marks after a letter are tokens of their own, so both sides are looked up apart."""
+        """Ids of new chunks.
+
+        Marks after a letter are tokens of their own, and the tokenizer lower-cases
+        words, so a word is looked up without either.
+        """
         split = {}
         for chunk in chunks:
             word = chunk.rstrip(MARKS)
+            marks = chunk[len(word):]
+            if word.isascii() and word.isalpha():
+                word = word.lower()
             if word != chunk and word[-1:].isalpha():
-                split[chunk] = word, chunk[len(word):]
+                split[chunk] = word, marks
         parts = self._encode({part for chunk in chunks for part in split.get(chunk, (chunk,))})
         self.recent.update(parts)
         found = {chunk: self.recent[word] + self.recent[marks] for chunk, (word, marks) in split.items()}
