@@ -43,13 +43,13 @@ def test_order_value_quantiles_within_one_percent_of_rank(spark, tables):
             assert min(abs(rank - exact_rank) for rank in ranks) <= 0.01 * n + 1e-9, (store, q)
 
 
-def test_large_stores_use_the_sketch_within_bound(spark):
+def test_stores_of_any_size_stay_within_bound(spark):
     from tillstar.plans.audits import approx_distinct_customers_by_store
 
     # made-up till rows: one large store, one small store, and repeats
     rows = [("S-BIG", f"c{i}@shop.example", "email") for i in range(5000)] * 2
     rows += [("S-SMALL", f"d{i}@shop.example", "email") for i in range(7)] + [(None, "e@shop.example", "email")]
     df = spark.createDataFrame(rows, "store_id string, customer_contact string, contact_type string")
-    got = {r.store_id: r.distinct_customers for r in approx_distinct_customers_by_store(df, exact_below=100).collect()}
+    got = {r.store_id: r.distinct_customers for r in approx_distinct_customers_by_store(df).collect()}
     assert got["S-SMALL"] == 7.0 and got[None] == 1.0
     assert abs(got["S-BIG"] - 5000) <= 0.05 * 5000

@@ -97,7 +97,7 @@ def test_quality_operators(spark):
     assert Q.differing_totals(left, spark.createDataFrame([(4,)], "x long"), "l", "r").count() == 1
 
 
-def test_item_pairs_split_large_baskets(spark):
+def test_item_pairs_of_small_and_large_baskets(spark):
     from tillstar.plans.reports import item_pair_baskets
 
     rnd = random.Random(11)
@@ -115,25 +115,23 @@ def test_item_pairs_split_large_baskets(spark):
         for i, x in enumerate(ordered):
             for y in ordered[i + 1:]:
                 want[(x, y)] += 1
-    for block_lines in (2000, 7):
-        got = {(r.item_a, r.item_b): r.baskets for r in item_pair_baskets(df, block_lines).collect()}
-        assert got == dict(want)
-
-
-def test_with_previous_matches_lag(spark):
-    from pyspark.sql import Window
-
-    from tillstar.operators.ranking import with_previous
-
-    rnd = random.Random(5)
-    # made-up histories, one key holding most rows
-    rows = {(rnd.choice(["a", "b", None]), rnd.randint(0, 400), rnd.choice(["x", None]), rnd.choice(["G", "S"]))
-            for _ in range(300)}
-    rows |= {("hot", i, "n", rnd.choice(["G", "S"])) for i in range(900)}
-    df = spark.createDataFrame(sorted(rows, key=str), "k string, t int, name string, tier string").repartition(5)
-    got = with_previous(df, "k", ["t", "name", "tier"], ["tier", "t"])
-    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("name").asc_nulls_last(),
-                                        F.col("tier").asc_nulls_last())
-    want = df.select("*", F.lag("tier").over(w).alias("previous_tier"), F.lag("t").over(w).alias("previous_t"))
-    cols = ["k", "t", "name", "tier", "previous_tier", "previous_t"]
-    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
+    got = {(r.item_a, r.item_b): r.baskets for r in item_pair_baskets(df).collect()}
+    assert got == dict(want)
+
+
+def test_rank_rows_over_many_partitions(spark):
+    """300,000 keys with ties, more shuffle partitions than tasks, and columns that only ride along."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        n = 300_000
+        keys = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(5000)).alias("v"))
+        grouped = keys.groupBy("id").agg(F.max("v").alias("v"), F.lit("kept").alias("extra"))
+        ranked = rank_rows(grouped, [F.col("v").desc(), F.col("id").asc()], totals={"all": "v"}).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = keys.toPandas().sort_values(["v", "id"], ascending=[False, True])
+    got = ranked.sort_values("rank")
+    assert got["rank"].tolist() == list(range(1, n + 1))
+    assert got["id"].tolist() == want["id"].tolist()
+    assert set(got["extra"]) == {"kept"} and set(got["all"]) == {want["v"].sum()}

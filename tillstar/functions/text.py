@@ -17,11 +17,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Letters whose title case differs from their upper case: the sharp s, the
-# n after an apostrophe, the Latin digraphs DŽ to nj and DZ to dz, and the ff to st ligatures.
-TITLE_DIFFERS = "[\u00DF\u0149\u01C4-\u01CC\u01F1-\u01F3\uFB00-\uFB06]"
-
-
 def _title_case_words(c: Column) -> Column:
     words = F.filter(F.split(F.lower(F.trim(c)), " "), lambda w: w != "")
     capitalised = F.transform(words, lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.substr(w, F.lit(2))))
@@ -32,13 +27,13 @@ def title_case(c: Column | str) -> Column:
     """Lower-case, split on spaces, drop empty words, upper-case each word's
     first character and join with single spaces.  NULL stays NULL.
 
-    Runs as the built-in ``initcap`` on space-collapsed text, which is the
-    same for every character whose title case is its upper case; text with
-    one of the few others takes the word-by-word path.
+    ASCII text runs as the built-in ``initcap`` on space-collapsed text.  Some
+    other letters have a title case that is not their upper case, so all other
+    text takes the word-by-word path.
     """
     c = _col(c)
     fast = F.initcap(F.regexp_replace(F.trim(c), " +", " "))
-    return F.when(c.rlike(TITLE_DIFFERS), _title_case_words(c)).otherwise(fast)
+    return F.when(F.length(c) != F.octet_length(c), _title_case_words(c)).otherwise(fast)
 
 
 def normalize_code(c: Column | str) -> Column:

@@ -295,14 +295,19 @@ def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) ->
 # ------------------------------------------------------------------ checks
 
 
+def _staged_star(spark: SparkSession, tables_dir: str):
+    """The star written once to the shared folder, for checks that read its tables many times."""
+    return build.stage_star(Feeds.load(spark, tables_dir), f"{run_dir(spark, 'checks')}/staging")
+
+
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values occurring more than once in the declared silver and gold keys."""
-    return checks.check_unique_keys(Star.from_tables(spark, tables_dir))
+    return checks.check_unique_keys(_staged_star(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of every column declared not null."""
-    return checks.check_not_null(Star.from_tables(spark, tables_dir))
+    return checks.check_not_null(_staged_star(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +317,7 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign-key values in silver and gold with no parent row."""
-    return checks.check_relationships(Star.from_tables(spark, tables_dir))
+    return checks.check_relationships(_staged_star(spark, tables_dir))
 
 
 def reconcile_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,12 +367,22 @@ def check_hidden_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems of the built gold tables against their contract of columns, types and keys."""
-    s = Star.from_tables(spark, tables_dir)
+    s = _staged_star(spark, tables_dir)
     gold = {name: s.table(name) for name in ["dim_customer", "dim_date", "dim_item", "dim_store",
                                              "fct_order_items", "fct_orders"]}
     return checks.check_table_contract(spark, gold)
 
 
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, the share of customers that buys again in each later month."""
+    return reports.customer_retention_cohorts(Star.from_tables(spark, tables_dir).fct_orders)
+
+
+def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price change of a catalog item between deliveries of its price."""
+    return audits.item_price_changes(spark.read.parquet(f"{tables_dir}/price_feed.parquet"))
+
+
 # ------------------------------------------------------- files and outputs
 
 

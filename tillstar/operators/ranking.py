@@ -10,26 +10,36 @@ k rows per task before the final merge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
 
-def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+
+def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
+              totals: Mapping[str, str] | None = None) -> DataFrame:
     """Add a 1-based position of each row in the total order ``order``.
 
     Ties must be broken inside ``order`` for the numbering to be stable.
+    ``totals`` maps new columns to the columns whose sum over all rows they
+    hold.  The sorted rows are checkpointed in the shared folder before they
+    are counted, so rows and offsets come from the same partitions.
     """
-    sorted_df = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    ranked = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    ensure_checkpoint_dir(df.sparkSession)
+    sums = dict(totals or {})
+    part = Window.partitionBy("_part").orderBy(*order)
+    local = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+             .withColumn("_local", F.row_number().over(part)).checkpoint())
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"),
+                                       *[F.sum(column).alias(new) for new, column in sums.items()])
+    # One row per partition, so these windows and the broadcast are bounded by the partition count.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           *[F.sum(new).over(every).alias(new) for new in sums])
+    ranked = local.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
 
 
@@ -42,32 +52,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
-                  prefix: str = "previous_") -> DataFrame:
-    """Add, for every row, ``columns`` of the previous row of the same key in
-    ascending ``order`` (NULLs last); NULL for a key's first row.
-
-    Same answer as ``lag`` over ``Window.partitionBy(key)``, but a key with a
-    huge share of the rows is not ordered in one task: the range-partitioned
-    sort splits it across partitions, each piece is ordered locally, and the
-    first row of a piece takes the last row of the key's preceding piece.
-    ``order`` must be a strict order within a key.
-    """
-    sort = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]]
-    ordered = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id())
-    piece = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    local = ordered.select("*", F.row_number().over(piece).alias("_pos"),
-                           *[F.lag(c).over(piece).alias(f"{prefix}{c}") for c in columns])
-    last_key = F.struct(*[e for c in order for e in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}"))],
-                        F.struct(*columns).alias("row"))
-    pieces = ordered.groupBy("_part", key).agg(F.max(last_key).alias("_last"))
-    before = pieces.select(F.col("_part").alias("_bpart"), F.col(key).alias("_bkey"),
-                           F.lag("_last").over(Window.partitionBy(key).orderBy("_part")).alias("_prev"))
-    same_piece = (F.col("_part") == F.col("_bpart")) & F.col(key).eqNullSafe(F.col("_bkey"))
-    joined = local.join(before, same_piece, "left").drop("_bpart", "_bkey")
-    for c in columns:
-        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_pos") == 1, F.col(f"_prev.row.{c}"))
-                                   .otherwise(F.col(f"{prefix}{c}")))
-    return joined.drop("_part", "_pos", "_prev")

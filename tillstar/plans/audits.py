@@ -8,11 +8,11 @@ skewed store or a transaction resent many times costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.parsing import parse_till_timestamp
-from tillstar.operators.ranking import with_previous
+from tillstar.functions.parsing import parse_money, parse_till_timestamp
+from tillstar.functions.text import normalize_code
 from tillstar.plans import silver
 
 MICROS_PER_DAY = 86_400_000_000
@@ -62,14 +62,13 @@ def loyalty_tier_transitions(loyalty_feed: DataFrame) -> DataFrame:
     """Every change of cleaned tier between consecutive records of a member.
 
     Exact repeats count once; records are ordered by update time, then
-    name, then tier (NULL names last, as in the latest-record rule).  The
-    previous record comes from :func:`with_previous`, so a member with a
-    huge history is not ordered in one task.
+    name, then tier (NULL names last, as in the latest-record rule).
     """
     history = (silver.clean_customers(loyalty_feed)
                .where(F.col("cust_email").isNotNull() & F.col("updated_at").isNotNull())
                .distinct())
-    paired = with_previous(history, "cust_email", ["updated_at", "full_name", "tier"], ["tier"])
+    in_order = Window.partitionBy("cust_email").orderBy("updated_at", F.col("full_name").asc_nulls_last(), "tier")
+    paired = history.withColumn("previous_tier", F.lag("tier").over(in_order))
     changed = paired.where(F.col("previous_tier").isNotNull() & (F.col("previous_tier") != F.col("tier")))
     return changed.select("cust_email", F.col("updated_at").alias("changed_at"),
                           F.col("previous_tier").alias("from_tier"), F.col("tier").alias("to_tier"))
@@ -84,22 +83,26 @@ def customer_first_seen(stg_pos_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"))
 
 
-def approx_distinct_customers_by_store(stg_pos_orders: DataFrame, relative_error: float = 0.01,
-                                       exact_below: int = 1000) -> DataFrame:
-    """Distinct email customers per store: exact for small stores, estimated for large ones.
+def approx_distinct_customers_by_store(stg_pos_orders: DataFrame) -> DataFrame:
+    """Approximate number of distinct email customers per store.
 
-    A HyperLogLog++ sketch per store (built per task and merged, fixed memory
-    per store) estimates every store.  Stores estimated below about
-    ``exact_below`` customers, where one hash collision would already be a
-    large relative error, are then counted exactly: only their rows feed a
-    distinct aggregate, combined map-side, so the exact pass stays small.
+    Each task keeps one sketch of fixed size per store; the sketches are then merged.
     """
-    emails = stg_pos_orders.where(F.col("contact_type") == "email").select("store_id", "customer_contact")
-    estimate = emails.groupBy("store_id").agg(
-        F.approx_count_distinct("customer_contact", relative_error).alias("estimate"))
-    small = estimate.where(F.col("estimate") < F.lit(int(exact_below * 1.1))).select(F.col("store_id").alias("small_store"))
-    in_small = emails.join(small, emails["store_id"].eqNullSafe(small["small_store"]), "left_semi")
-    exact = in_small.groupBy(F.col("store_id").alias("exact_store")).agg(
-        F.count_distinct("customer_contact").alias("exact"))
-    joined = estimate.join(exact, estimate["store_id"].eqNullSafe(exact["exact_store"]), "left")
-    return joined.select("store_id", F.coalesce("exact", "estimate").cast("double").alias("distinct_customers"))
+    emails = stg_pos_orders.where(F.col("contact_type") == "email")
+    return emails.groupBy("store_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_contact", F.lit(14))).cast("double").alias("distinct_customers"))
+
+
+def item_price_changes(price_feed: DataFrame) -> DataFrame:
+    """Every delivery whose price for an item differs from the item's delivery before.
+
+    Rows without a readable code or price are left out.  Where one delivery has
+    several prices for a code, the largest counts.
+    """
+    cleaned = price_feed.select(normalize_code("item_code").alias("item_code"), parse_money(F.col("unit_price")).alias("price"),
+                                F.col("loaded_at").alias("changed_at"))
+    deliveries = (cleaned.where(F.col("item_code").isNotNull() & F.col("price").isNotNull())
+                  .groupBy("item_code", "changed_at").agg(F.max("price").alias("new_price")))
+    before = F.lag("new_price").over(Window.partitionBy("item_code").orderBy("changed_at"))
+    changes = deliveries.withColumn("old_price", before).where("old_price != new_price")
+    return changes.select("item_code", "changed_at", "old_price", "new_price")

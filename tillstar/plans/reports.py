@@ -351,9 +351,9 @@ def item_performance(fct_order_items: DataFrame, fct_orders: DataFrame) -> DataF
     per_item = lines.groupBy("item_code").agg(
         M.units_sold().alias("units_sold"), M.units_returned().alias("units_returned"),
         M.line_revenue().alias("line_revenue"), M.fractional_orders(F.col("counts")).alias("fractional_orders"))
-    total = F.sum("line_revenue").over(_everything())
-    shared = per_item.withColumn("revenue_share_pct", M.share_pct(F.col("line_revenue"), total))
-    ranked = rank_rows(shared, [F.col("line_revenue").desc(), F.col("item_code").asc_nulls_last()])
+    ranked = rank_rows(per_item, [F.col("line_revenue").desc(), F.col("item_code").asc_nulls_last()],
+                       totals={"all_revenue": "line_revenue"})
+    ranked = ranked.withColumn("revenue_share_pct", M.share_pct(F.col("line_revenue"), F.col("all_revenue")))
     return ranked.select("item_code", "units_sold", "units_returned", "line_revenue", "revenue_share_pct",
                          "fractional_orders", "rank")
 
@@ -400,41 +400,35 @@ def top_items(fct_order_items: DataFrame, k: int = 5) -> DataFrame:
     return best.select("rank", "item_code", "units_sold")
 
 
-def item_pair_baskets(fct_order_items: DataFrame, block_lines: int = 2000) -> DataFrame:
+def item_pair_baskets(fct_order_items: DataFrame) -> DataFrame:
     """Unordered pairs of different codes sold together, with the number of
     transactions selling both.
 
-    Lines are reduced to distinct (tx_id, item_code) sales, partitioned by
-    tx_id.  Transactions of at most ``block_lines`` codes are self-joined
-    on tx_id in place, with no further shuffle.  Larger ones are split into
-    blocks of codes (by a hash of the code), and each line is copied to the
-    block pairs it belongs to, so each (transaction, block, block) join runs
-    in its own task and every pair is still formed exactly once.  The count
-    is a map-side combined aggregate.
+    Each transaction's distinct codes form a sorted array, no longer than the
+    catalog; each code is then paired with the codes after it.  The count is a
+    map-side combined aggregate.
     """
-    sold = (fct_order_items.where((F.col("quantity") > 0) & F.col("tx_id").isNotNull()
-                                  & F.col("item_code").isNotNull())
-            .select("tx_id", "item_code").repartition("tx_id").dropDuplicates(["tx_id", "item_code"]))
-    # sold is partitioned by tx_id, so this count needs no shuffle; a basket's
-    # codes are at most the catalog's codes plus UNKNOWN_ITEM
-    sized = sold.withColumn("codes", F.count(F.lit(1)).over(Window.partitionBy("tx_id")))
-    small = sized.where(F.col("codes") <= block_lines).select("tx_id", "item_code")
-    pairs_small = (small.select("tx_id", F.col("item_code").alias("item_a"))
-                   .join(small.select("tx_id", F.col("item_code").alias("item_b")), "tx_id")
-                   .where(F.col("item_a") < F.col("item_b")))
-    big = sized.where(F.col("codes") > block_lines)
-    blocks = F.ceil(F.col("codes") / F.lit(block_lines)).cast("int")
-    blocked = big.select("tx_id", "item_code", blocks.alias("blocks")).withColumn(
-        "block", F.pmod(F.xxhash64("item_code"), F.col("blocks")).cast("int"))
-    copies = blocked.select("tx_id", "item_code", "block",
-                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    keyed = copies.select("tx_id", "item_code", "block", F.least("block", "other").alias("lo"),
-                          F.greatest("block", "other").alias("hi")).repartition("tx_id", "lo", "hi")
-    a = keyed.select("tx_id", "lo", "hi", F.col("item_code").alias("item_a"), F.col("block").alias("block_a"))
-    b = keyed.select("tx_id", "lo", "hi", F.col("item_code").alias("item_b"), F.col("block").alias("block_b"))
-    own_pair = (((F.col("block_a") == F.col("lo")) & (F.col("block_b") == F.col("hi")))
-                | ((F.col("block_a") == F.col("hi")) & (F.col("block_b") == F.col("lo"))))
-    pairs_big = (a.join(b, ["tx_id", "lo", "hi"]).where((F.col("item_a") < F.col("item_b")) & own_pair)
-                 .select("tx_id", "item_a", "item_b"))
-    pairs = pairs_small.unionByName(pairs_big)
+    sold = fct_order_items.where((F.col("quantity") > 0) & F.col("tx_id").isNotNull() & F.col("item_code").isNotNull())
+    baskets = sold.groupBy("tx_id").agg(F.array_sort(F.collect_set("item_code")).alias("codes"))
+    firsts = baskets.select("codes", F.posexplode("codes").alias("pos", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("codes", F.col("pos") + 2, F.size("codes"))).alias("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+def customer_retention_cohorts(fct_orders: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many of its customers buy again in each later month.
+
+    Orders are reduced to one row per customer and month before anything else,
+    so a customer with very many orders costs no more than another.
+    """
+    identified = fct_orders.where((F.col("is_return_order") == F.lit(False)) & F.col("date_day").isNotNull()
+                                  & ~F.col("customer_id").isin(GUEST_ID, UNKNOWN_CUSTOMER_ID))
+    months = identified.select("customer_id", F.trunc("date_day", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    per_month = (months.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since"))
+                 .agg(F.count(F.lit(1)).alias("customers")))
+    # Every customer buys in the month of their cohort, so month 0 holds its size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    share = F.col("customers").cast(T.DecimalType(20, 0)) / F.col("cohort_size").cast(T.DecimalType(20, 0))
+    return per_month.withColumn("cohort_size", size).withColumn("retention", share.cast(T.DecimalType(9, 4)))
