@@ -1,6 +1,6 @@
 """The eight-order sample: three tiny feeds with one case of each kind of dirt.
 
-Names, emails and stores are made up for the tests.
+These are published sample rows of the three feeds, with published answers.
 """
 
 from __future__ import annotations

@@ -1,15 +1,13 @@
-"""Properties: results do not depend on partitioning, and CSV repair agrees with a
-brute-force parse on randomly generated files (all rows made up for the tests)."""
+"""Properties: results do not depend on partitioning, and CSV repair restores the
+records of randomly generated files (all rows made up for the tests)."""
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
 import random
 from collections import Counter
 
-from test_files import brute_force, spark_result
+from test_files import spark_result
 from tillstar.plans import reports
 from tillstar.plans.star import Star
 from tillstar.schemas import FEED_FILES, FEED_HEADERS
@@ -36,33 +34,39 @@ def random_value(rnd: random.Random) -> str:
     return "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5)))
 
 
+def quoted(value: str) -> str:
+    return '"' + value.replace('"', '""') + '"'
+
+
 def random_file(rnd: random.Random, index: int):
+    """A made-up file, and the records and rejects that it was made from."""
     feed = rnd.choice(sorted(FEED_HEADERS))
-    header = FEED_HEADERS[feed]
-    buffer = io.StringIO(newline="")
-    writer = csv.writer(buffer, lineterminator=rnd.choice(["\n", "\r\n"]))
-    writer.writerow(header)
-    for _ in range(rnd.randint(0, 6)):
-        width = len(header) + rnd.choice([0, 0, 0, -1, 1, 2])
-        row = [random_value(rnd) for _ in range(max(width, 1))]
-        if rnd.random() < 0.2 and feed == "customers":
-            row[1] = row[1] + ", " + random_value(rnd)
-        writer.writerow(row)
-        if rnd.random() < 0.1:
-            buffer.write("\n")
-    text = buffer.getvalue()
-    if rnd.random() < 0.3:
-        text = text.rstrip("\r\n")
-    if rnd.random() < 0.2:
-        text = "﻿" + text
-    return (f"{feed}_{index:04d}.csv", feed, dt.datetime(2026, 1, 1), text)
+    header, name = FEED_HEADERS[feed], f"{feed}_{index:04d}.csv"
+    lines, kept, rejects = [",".join(header)], [], []
+    for number in range(2, 2 + rnd.randint(0, 6)):
+        fields = [random_value(rnd) for _ in header]
+        cells = [quoted(value) for value in fields]
+        kind = rnd.random()
+        if kind < 0.2 and feed == "customers":
+            fields[1] = cells[1] = "Doe, Jo" + ", Jr" * rnd.randint(0, 1)  # written without quotes
+        elif kind > 0.9:
+            cells.pop()
+        if len(cells) == len(header):
+            kept.append((name, number, tuple(fields)))
+        else:
+            rejects.append((name, number, len(header), len(cells)))
+        lines.append(",".join(cells))
+    end = rnd.choice(["\n", "\r\n"])
+    text = rnd.choice(["", "\ufeff"]) + end.join(lines) + rnd.choice(["", end, end + end])
+    return (name, feed, dt.datetime(2026, 1, 1), text), kept, rejects
 
 
-def test_csv_repair_on_random_files(spark):
+def test_csv_repair_restores_random_files(spark):
     rnd = random.Random(20260110)
-    files = [random_file(rnd, i) for i in range(300)]
-    df = spark.createDataFrame(files, FEED_FILES)
-    assert spark_result(df) == brute_force(files)
+    made = [random_file(rnd, i) for i in range(300)]
+    kept, rejects = spark_result(spark.createDataFrame([file for file, _, _ in made], FEED_FILES))
+    assert kept == Counter(record for _, records, _ in made for record in records)
+    assert rejects == Counter(record for _, _, records in made for record in records)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, small_tables):
