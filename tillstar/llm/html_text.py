@@ -151,8 +151,9 @@ def extract_main_text(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
     ``url`` and ``text``, one row per input row; null and empty pages, and
     pages without article text, have an empty text.
     """
-    labelled = (pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
-                .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    chosen = (pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.col("page_id").alias("_id"))
+              .orderBy(F.xxhash64("_id"), "_id").limit(max_pages))
+    labelled = pages.join(F.broadcast(chosen), F.col("page_id") == F.col("_id")).select("html").where("html is not null")
     weights = learn([row["html"] for row in labelled.toLocalIterator()])
 
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
