@@ -28,14 +28,19 @@ def ngram_counts(text: str | None) -> np.ndarray:
     return np.bincount(grams.astype(np.intp), minlength=BUCKETS)
 
 
-def log_ratios(docs: DataFrame, wanted: DataFrame) -> np.ndarray:
-    """Logarithm of wanted against overall probability per bucket, from all texts.
+def log_ratios(docs: DataFrame, wanted: DataFrame, max_wanted: int) -> np.ndarray:
+    """Logarithm of wanted against overall probability per bucket.
 
-    Each task adds up its own texts, so a fixed number of sums per task is
-    shuffled, and one per bucket reaches the driver.
+    The overall counts come from all texts, the wanted ones from about
+    ``max_wanted`` texts at most, picked by a hash of their ids.  That bounds
+    the ids to broadcast, so no text is shuffled.  Each task adds up its own
+    texts, and one sum per bucket reaches the driver.
     """
-    marked = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct().withColumn("_wanted", F.lit(True)),
-                                                "doc_id", "left").select("text", "_wanted")
+    ids = wanted.select("doc_id").where("doc_id is not null").distinct()
+    share = min(1.0, max_wanted / max(1, ids.count()))
+    picked = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    marked = (docs.select("doc_id", "text").join(F.broadcast(picked.withColumn("_wanted", F.lit(True))), "doc_id", "left")
+              .select("text", "_wanted"))
 
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
         every, chosen = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
@@ -80,15 +85,17 @@ def threshold(scores: DataFrame, column: str, k: int, exact_rows: int = 10_000)
             return sorted((row[0] for row in rest), reverse=True)[k - above - 1]
 
 
-def resample(docs: DataFrame, wanted: DataFrame, share: float = 0.5, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, wanted: DataFrame, share: float = 0.5, seed: int = 0,
+             max_wanted: int = 100_000) -> DataFrame:
     """Select ``share`` of ``docs`` (``doc_id``, ``text``) so that it resembles ``wanted`` (``doc_id``).
 
     Returns one row per input row: ``doc_id``, ``log_weight`` (log of the
     importance weight per n-gram), ``score`` (with the noise) and ``selected``.
     The noise depends on the id and ``seed`` alone.  Texts without words have
-    weight 0 in the logarithm; ties at the threshold are all selected.
+    weight 0 in the logarithm; ties at the threshold are all selected.  The
+    wanted texts' model is fitted on about ``max_wanted`` of them at most.
     """
-    ratios = log_ratios(docs, wanted)
+    ratios = log_ratios(docs, wanted, max_wanted)
 
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
         for row in each:
