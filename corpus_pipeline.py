@@ -59,8 +59,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the tokens of what is left into sequences of 2048."""
-    return pack(docs, jobs.tokenizer_path())
+    """Pack the tokens of what is left into sequences of 2048.
+
+    The workers still hold memory of the stages before, so they remember fewer chunks here.
+    """
+    return pack(docs, jobs.tokenizer_path(), held_chunks=250_000)
 
 
 STAGES = [

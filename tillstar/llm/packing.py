@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import map_rows
 
 MARKS = ".,;:!?%$#&*()"
+HELD_CHUNKS = 1_600_000  # about 250 MB a worker
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -32,7 +33,7 @@ class ChunkTokenizer:
     chunks: those used since the memory last filled up, and the ones before.
     """
 
-    def __init__(self, path: str, held: int = 1_600_000) -> None:
+    def __init__(self, path: str, held: int = HELD_CHUNKS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -81,10 +82,11 @@ class ChunkTokenizer:
 _tokenizers: dict[str, ChunkTokenizer] = {}
 
 
-def tokenizer(path: str) -> ChunkTokenizer:
-    """The tokenizer of ``path``, loaded once per worker process."""
+def tokenizer(path: str, held: int = HELD_CHUNKS) -> ChunkTokenizer:
+    """The tokenizer of ``path``, loaded once per worker process; ``held`` is the number of chunks it remembers."""
     if path not in _tokenizers:
         _tokenizers[path] = ChunkTokenizer(path)
+    _tokenizers[path].held = held
     return _tokenizers[path]
 
 
@@ -134,12 +136,13 @@ class BestFit:
         yield from (found for held in last.bins.values() for found in held)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, separator: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, held_chunks: int = HELD_CHUNKS,
+                 separator: int = 0) -> DataFrame:
     """Cut each text's ids and its separator into pieces of at most ``size``."""
     end = np.array([separator], dtype="<u4").tobytes()
 
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
-        encode = tokenizer(tokenizer_path).ids
+        encode = tokenizer(tokenizer_path, held_chunks).ids
         for row in rows:
             ids = encode(row["text"] or "") + end
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
@@ -151,7 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, separator: int
 
 
 def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, open_bins: int = 512,
-         group_docs: int = 100_000) -> DataFrame:
+         group_docs: int = 100_000, held_chunks: int = HELD_CHUNKS) -> DataFrame:
     """Pack all of ``docs`` (``doc_id``, ``text``) into sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` (its place in
@@ -161,7 +164,8 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, open_bins: int
     packed as often as they occur.
 
     Only lengths are packed, in groups of about ``group_docs`` documents that
-    are drawn by hash, one task each.
+    are drawn by hash, one task each.  Each worker remembers the ids of about
+    ``held_chunks`` chunks of text: fewer take less memory and more time.
     """
     groups = max(1, -(-docs.count() // group_docs))
 
@@ -180,6 +184,6 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, open_bins: int
                 offset += length
             number += 1
 
-    dealt = (token_pieces(docs, tokenizer_path, size).repartition(groups, F.xxhash64("doc_id", "piece"))
+    dealt = (token_pieces(docs, tokenizer_path, size, held_chunks).repartition(groups, F.xxhash64("doc_id", "piece"))
              .sortWithinPartitions(F.xxhash64("doc_id", "piece"), "doc_id", "piece", "ids_crc32"))
     return map_rows(dealt, place, PIECES + ", sequence_id long, offset long")
