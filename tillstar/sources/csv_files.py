@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.schemas import FEED_HEADERS, MERGE_COLUMNS
+from tillstar.schemas import MERGE_COLUMNS
 
 # One CSV field: a quoted value (doubled quotes inside) that ends at a comma or
 # line end, or unquoted text up to the next comma or line end.
@@ -137,23 +137,31 @@ class IngestResult:
     counts_dir: str
 
 
-def write_normalized(feed_files: DataFrame, out_dir: str, headers: dict[str, list[str]] | None = None) -> IngestResult:
+def csv_line(fields: Column) -> Column:
+    """One CSV line; a value is quoted only when it holds a comma, a quote or a line break."""
+
+    def value(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[,"\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, value), ",")
+
+
+def write_normalized(feed_files: DataFrame, out_dir: str) -> IngestResult:
     """Write one normalized CSV per input file, the quarantine and the counts.
 
-    CSVs are UTF-8 with a header, LF line ends and a final newline; values
-    are quoted only where needed and never trimmed.  Each input file gets
-    its own folder ``<out_dir>/normalized/<feed>/file_name=<name>/``.
+    CSVs are UTF-8 with the file's own header, LF line ends and a final
+    newline; values are never trimmed.  A file without kept records gets a CSV
+    with its header alone.  Each name has its own folder
+    ``<out_dir>/normalized/feed=<feed>/file_name=<name>/``, with one CSV for
+    each time that it was delivered.
     """
-    headers = headers or FEED_HEADERS
-    kept = feed_file_repair(feed_files).join(feed_files.select("file_name", "feed"), "file_name")
-    for feed, columns in headers.items():
-        rows = kept.where(F.col("feed") == feed).select(
-            "file_name", "record_no", *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(columns)])
-        (rows.repartition("file_name").sortWithinPartitions("file_name", "record_no").drop("record_no")
-         .write.mode("errorifexists").partitionBy("file_name")
-         .options(header=True, lineSep="\n", quote='"', escape='"', emptyValue="", nullValue="",
-                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8")
-         .csv(f"{out_dir}/normalized/{feed}"))
+    kept = F.filter("records", lambda r: r.getField("actual") == r.getField("expected"))
+    lines = F.concat(F.array(csv_line(F.coalesce("header", F.array().cast("array<string>")))),
+                     F.transform(kept, lambda r: csv_line(r.getField("fields"))))
+    (parsed_files(feed_files).select("feed", "file_name", F.array_join(lines, "\n").alias("value"))
+     .write.mode("errorifexists").partitionBy("feed", "file_name").option("maxRecordsPerFile", 1)
+     .text(f"{out_dir}/normalized"))
     rejects_dir = f"{out_dir}/rejects"
     feed_file_rejects(feed_files).write.mode("errorifexists").parquet(rejects_dir)
     counts_dir = f"{out_dir}/counts"
