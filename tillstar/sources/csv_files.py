@@ -154,7 +154,7 @@ def write_normalized(feed_files: DataFrame, out_dir: str) -> IngestResult:
     newline; values are never trimmed.  A file without kept records gets a CSV
     with its header alone.  Each name has its own folder
     ``<out_dir>/normalized/feed=<feed>/file_name=<name>/``, with one CSV for
-    each time that it was delivered.
+    each time that it was delivered.  Spark names these part files ``.txt``.
     """
     kept = F.filter("records", lambda r: r.getField("actual") == r.getField("expected"))
     lines = F.concat(F.array(csv_line(F.coalesce("header", F.array().cast("array<string>")))),
