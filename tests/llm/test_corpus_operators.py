@@ -223,6 +223,13 @@ def test_license_notices(spark, empty):
     assert license_notices(empty).count() == 0
 
 
+def test_license_notices_in_long_texts_with_a_notice_word_elsewhere(spark):
+    notice, filler = "Licensed under the Apache License 2.0", " ".join(WORDS * 4)
+    text = f"{notice} {filler} {notice} {filler} version {filler}"
+    found = license_notices(spark.createDataFrame(rows_of((1, text)), DOCS)).first().licenses
+    assert [text[item["start"]:item["end"]] for item in found if item["name"] == "Apache-2.0"] == [notice] * 2
+
+
 def test_resampling_prefers_the_wanted_kind(spark, empty):
     rng = random.Random(4)
     made = [(k, " ".join(rng.choices(WORDS[:15] if k % 2 else WORDS[15:], k=50))) for k in range(400)]

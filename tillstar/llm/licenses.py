@@ -8,11 +8,13 @@ its coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ NOTICES = {
 }
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 Pair = tuple[int, int]
+Notice = tuple[str, str, frozenset[str]]  # name, text, and words that a match must hold
 
 
 def _rising(pairs: list[Pair]) -> list[Pair]:
@@ -76,33 +79,72 @@ def align(text: list[str], notice: list[str]) -> list[Pair]:
     return sorted(found)
 
 
-def notices_in(text: str | None, notices: dict[str, list[str]], coverage: float) -> Iterator[tuple[str, float, int, int]]:
-    """Each place where ``text`` covers enough of a notice: its name, coverage, start and end in characters.
+class Finder:
+    """Places where a text covers enough of a notice.
 
-    A notice is looked for around each occurrence of its rarest word in the
-    text, within its own length on either side.
+    A text is searched for a notice only if they share enough words, counted
+    with repeats.  Then a stretch of at most twice the notice's length slides
+    over the text, and is aligned wherever it holds enough of the notice's words.
+    No match can be missed by either step, as aligned words are shared words.
     """
-    spans = [match.span() for match in WORD.finditer(text or "")]
-    words = [text[a:b].lower() for a, b in spans]
-    places: dict[str, list[int]] = {}
-    known = {word for notice in notices.values() for word in notice}
-    for k, word in enumerate(words):
-        if word in known:
-            places.setdefault(word, []).append(k)
-    for name, notice in notices.items():
-        missing = sum(word not in places for word in notice)
-        if missing > (1 - coverage) * len(notice):
-            continue
-        rarest = min((word for word in notice if word in places), key=lambda word: len(places[word]))
-        reached = -1
-        for at in places[rarest]:
-            if at <= reached:
-                continue
-            low = max(at - len(notice), reached + 1)
-            pairs = align(words[low:at + len(notice)], notice)
-            if len(pairs) >= coverage * len(notice):
-                first, reached = low + pairs[0][0], low + pairs[-1][0]
-                yield name, len(pairs) / len(notice), spans[first][0], spans[reached][1]
+
+    def __init__(self, notices: list[Notice], coverage: float) -> None:
+        self.notices = [(name, [word.lower() for word in WORD.findall(text)], needed) for name, text, needed in notices]
+        self.least = np.array([math.ceil(coverage * len(words) - 1e-9) for _, words, _ in self.notices])
+        self.index = {word: k for k, word in enumerate(dict.fromkeys(w for _, words, _ in self.notices for w in words))}
+        self.counts = np.zeros((len(self.index), len(self.notices)), dtype=np.int32)
+        for k, (_, words, _) in enumerate(self.notices):
+            for word, n in Counter(words).items():
+                self.counts[self.index[word], k] = n
+
+    def candidates(self, text: str) -> list[int]:
+        """The notices that share enough words with ``text``, and have all their needed words in it."""
+        held = Counter(map(str.lower, WORD.findall(text)))
+        known = [(self.index[word], n) for word, n in held.items() if word in self.index]
+        if not known:
+            return []
+        rows, counts = np.array(known).T
+        shared = np.minimum(self.counts[rows], counts[:, None]).sum(axis=0)
+        return [k for k in np.flatnonzero(shared >= self.least).tolist() if self.notices[k][2] <= held.keys()]
+
+    def places(self, words: list[str], which: int) -> Iterator[list[Pair]]:
+        """Alignments with one notice, from left to right."""
+        _, notice, needed = self.notices[which]
+        least, reach, start = int(self.least[which]), 2 * len(notice), 0
+        while start < len(words):
+            free, low, shared, wait = Counter(notice), start, 0, start
+            start = len(words)
+            for k in range(low, len(words)):
+                if words[k] not in free:
+                    continue
+                free[words[k]] -= 1
+                shared += free[words[k]] >= 0
+                while k - low >= reach or words[low] not in free or free[words[low]] < 0:
+                    if words[low] in free:
+                        free[words[low]] += 1
+                        shared -= free[words[low]] > 0
+                    low += 1
+                if shared < least or k < wait:
+                    continue
+                pairs = [(low + p, q) for p, q in align(words[low:low + reach], notice)]
+                if pairs and pairs[0][0] > low:  # words before the notice may have taken room from its end
+                    first = pairs[0][0]
+                    pairs = max(pairs, [(first + p, q) for p, q in align(words[first:first + reach], notice)], key=len)
+                if len(pairs) >= least and needed <= {notice[q] for _, q in pairs}:
+                    yield pairs
+                    start = pairs[-1][0] + 1
+                    break
+                wait = k + max(1, least - len(pairs))  # each further word adds one pair at most
+
+    def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
+        """Name, coverage, start and end in characters of each notice, in text order."""
+        candidates = self.candidates(text or "")
+        if not candidates:
+            return []
+        spans = [match.span() for match in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        return sorted(((self.notices[k][0], len(pairs) / len(self.notices[k][1]), spans[pairs[0][0]][0], spans[pairs[-1][0]][1])
+                       for k in candidates for pairs in self.places(words, k)), key=lambda item: (item[2], item[0]))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
@@ -112,12 +154,12 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, cove
     ``name``, ``coverage``, ``start`` and ``end`` (in characters, end
     exclusive), in text order.  Null and empty texts have none.
     """
-    cut = {name: [word.lower() for word in WORD.findall(text)] for name, text in (notices or NOTICES).items()}
+    known = [(name, text, frozenset()) for name, text in (notices or NOTICES).items()]
 
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
+        finder = Finder(known, coverage)
         for row in each:
-            found = sorted(notices_in(row["text"], cut, coverage), key=lambda item: (item[2], item[0]))
-            yield row["doc_id"], [dict(zip(("name", "coverage", "start", "end"), item)) for item in found]
+            yield row["doc_id"], [dict(zip(("name", "coverage", "start", "end"), item)) for item in finder.find(row["text"])]
 
     return map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), rows,
                     "doc_id long, licenses array<struct<name:string,coverage:double,start:long,end:long>>")
