@@ -19,7 +19,7 @@ from tillstar.llm.decontamination import benchmark_hits, without_words
 from tillstar.llm.exact_duplicates import exact_duplicates
 from tillstar.llm.html_text import extract_main_text
 from tillstar.llm.importance import resample, threshold
-from tillstar.llm.licenses import align, license_notices
+from tillstar.llm.licenses import TEXTS, Finder, align, known_notices, license_notices
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.secrets import secret_spans
 from tillstar.llm.token_counts import TokenTree, count_after_edits, segment_counts
@@ -230,6 +230,20 @@ def test_license_notices_in_long_texts_with_a_notice_word_elsewhere(spark):
     assert [text[item["start"]:item["end"]] for item in found if item["name"] == "Apache-2.0"] == [notice] * 2
 
 
+@pytest.mark.parametrize("text, names", [
+    *((path.read_text("utf-8"), [path.stem]) for path in sorted(TEXTS.glob("*.txt"))),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+     "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# any later version.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("Licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("Licensed under CC BY 4.0. Released under CC BY-NC 4.0.", ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+    ("Released under the Example License", []),
+])
+def test_licenses_are_told_apart(text, names):
+    assert [name for name, *_ in Finder(known_notices(), 0.8).find(f"Some words. {text} More words.")] == names
+
+
 def test_resampling_prefers_the_wanted_kind(spark, empty):
     rng = random.Random(4)
     made = [(k, " ".join(rng.choices(WORDS[:15] if k % 2 else WORDS[15:], k=50))) for k in range(400)]

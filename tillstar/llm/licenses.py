@@ -13,6 +13,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,24 +22,63 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.tables import map_rows
 
-# Opening words of common licence notices, as their authors publish them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-                "is hereby granted",
-}
+TEXTS = Path(__file__).with_name("license_texts")  # whole licences, each in a file named by its SPDX identifier
+
+# What licences are called in a sentence, and the words of it that tell versions and variants apart.
+TITLES = [
+    ("Apache-2.0", "the Apache License, Version 2.0", "apache 2.0"),
+    ("MIT", "the MIT License", "mit"),
+    ("ISC", "the ISC License", "isc"),
+    ("BSD-2-Clause", "the BSD 2-Clause License", "bsd 2-clause"),
+    ("BSD-3-Clause", "the BSD 3-Clause License", "bsd 3-clause"),
+    ("Unlicense", "the Unlicense", "unlicense"),
+    ("CC0-1.0", "CC0 1.0", "cc0 1.0"),
+    ("CC0-1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication", "cc0 1.0"),
+    *((f"MPL-{v}", f"the Mozilla Public License, version {v}", f"mozilla {v}") for v in ("1.1", "2.0")),
+    *((f"GFDL-{v}", f"the GNU Free Documentation License, version {v}", f"documentation {v}") for v in ("1.2", "1.3")),
+]
+GNU = [("GPL", "General", "1 2 3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1 3"), ("AGPL", "Affero General", "3")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+LEADS = ("Licensed under", "Released under", "This work is licensed under")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 Pair = tuple[int, int]
 Notice = tuple[str, str, frozenset[str]]  # name, text, and words that a match must hold
 
 
+@cache
+def known_notices() -> list[Notice]:
+    """Whole licences, their official headers, and sentences that name a licence."""
+    titles, found = list(TITLES), []
+    for short, kind, versions in GNU:
+        for v in versions.split():
+            name, title = f"{short}-{v if '.' in v else v + '.0'}", f"GNU {kind} Public License"
+            needed = f"{kind.split()[0].lower()} {v}"
+            titles.append((name, f"the {title}, version {v}", needed))
+            for what in ("program", "library"):
+                start = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the {title}"
+                end = (f"This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+                       f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details.")
+                for terms in (f"as published by the Free Software Foundation, either version {v} of the License, or (at your "
+                              "option) any later version.", f"version {v} as published by the Free Software Foundation."):
+                    found += [(name, f"{start} {terms}", needed), (name, f"{start} {terms} {end}", needed)]
+    for short, title in CREATIVE_COMMONS.items():
+        for v, scope in (("4.0", "International"), ("3.0", "Unported")):
+            name = f"CC-{short}-{v}"
+            titles += [(name, f"CC {short} {v}", f"{short.lower()} {v}"),
+                       (name, f"a Creative Commons {title} {v} {scope} License", f"{title.lower()} {v}")]
+    found += [(name, f"{lead} {title}", needed) for name, title, needed in titles for lead in LEADS]
+    for path in sorted(TEXTS.glob("*.txt")):
+        found.append((path.stem, path.read_text("utf-8"), ""))
+    apache = (TEXTS / "Apache-2.0.txt").read_text("utf-8")
+    found.append(("Apache-2.0", apache[apache.rindex("Licensed under the Apache"):], "apache 2.0"))
+    mozilla = (TEXTS / "MPL-2.0.txt").read_text("utf-8")
+    header = mozilla.index("This Source Code Form is subject")
+    found.append(("MPL-2.0", mozilla[header:mozilla.index("If it is not possible", header)], "mozilla 2.0"))
+    return [(name, text, frozenset(needed.split())) for name, text, needed in found]
+
+
 def _rising(pairs: list[Pair]) -> list[Pair]:
     """Longest subsequence of ``pairs``, sorted by their first part, whose second parts rise."""
     tops: list[int] = []
@@ -137,24 +178,39 @@ class Finder:
                 wait = k + max(1, least - len(pairs))  # each further word adds one pair at most
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """Name, coverage, start and end in characters of each notice, in text order."""
+        """Name, coverage, start and end in characters of the best notice of each place, in text order.
+
+        Of notices that overlap, the one with the most aligned words, less its missing ones, is the best.
+        """
         candidates = self.candidates(text or "")
         if not candidates:
             return []
         spans = [match.span() for match in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
-        return sorted(((self.notices[k][0], len(pairs) / len(self.notices[k][1]), spans[pairs[0][0]][0], spans[pairs[-1][0]][1])
-                       for k in candidates for pairs in self.places(words, k)), key=lambda item: (item[2], item[0]))
+        found = []
+        for k in candidates:
+            name, notice, _ = self.notices[k]
+            found += [(len(notice) - 2 * len(pairs), pairs[0][0], pairs[-1][0], name, len(pairs) / len(notice))
+                      for pairs in self.places(words, k)]
+        best: list[tuple[int, int, str, float]] = []  # in text order, without overlaps
+        for _, first, last, name, covered in sorted(found):
+            at = bisect_left(best, (first,))
+            if (at == 0 or best[at - 1][1] < first) and (at == len(best) or last < best[at][0]):
+                best.insert(at, (first, last, name, covered))
+        return [(name, covered, spans[first][0], spans[last][1]) for first, last, name, covered in best]
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
-    """Find licence notices in every whole text of ``docs`` (``doc_id``, ``text``).
+    """Find licences and licence notices in every whole text of ``docs`` (``doc_id``, ``text``).
+
+    ``notices`` maps names to texts to look for; without it, common licences
+    are known by their whole text, official header and name.
 
     Returns one row per input row: ``doc_id`` and ``licenses``, an array of
     ``name``, ``coverage``, ``start`` and ``end`` (in characters, end
     exclusive), in text order.  Null and empty texts have none.
     """
-    known = [(name, text, frozenset()) for name, text in (notices or NOTICES).items()]
+    known = [(name, text, frozenset()) for name, text in notices.items()] if notices else known_notices()
 
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
         finder = Finder(known, coverage)
