@@ -21,7 +21,7 @@ from tillstar.llm.html_text import extract_main_text
 from tillstar.llm.importance import resample, threshold
 from tillstar.llm.licenses import TEXTS, Finder, align, known_notices, license_notices
 from tillstar.llm.near_duplicates import near_duplicates
-from tillstar.llm.secrets import secret_spans
+from tillstar.llm.secrets import find_secrets, secret_spans
 from tillstar.llm.token_counts import TokenTree, count_after_edits, segment_counts
 from tillstar.llm.toxicity import toxicity_scorer
 
@@ -203,6 +203,14 @@ def test_secrets_under_layers(spark, empty):
     assert secret_spans(empty).count() == 0
 
 
+@pytest.mark.parametrize("mark", ["\ufeff", "\u00a0", "\u3000", "\u200b", "\f"])
+def test_secrets_in_encoded_texts_with_unprintable_characters(mark):
+    plain = f"{mark}password=hunter2hunter2".encode()  # made up for the test
+    for data in (plain, gzip.compress(plain), gzip.compress(b"\xff" + plain)):
+        coded = base64.b64encode(data).decode()
+        assert find_secrets(coded)[1] == [(0, 0, len(coded))]
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div>%s<footer>c</footer></body></html>"""

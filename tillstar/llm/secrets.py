@@ -62,13 +62,15 @@ def _inflate(data: bytes, limit: int) -> bytes | None:
     return b"".join(out)
 
 
-def _text(data: bytes) -> str | None:
-    """``data`` as text when it reads as text."""
+def _opened(run: str) -> str | None:
+    """What a base64 run holds, inflated if it is compressed; None if that is no text."""
+    run = run.rstrip("=").translate({45: 43, 95: 47})
     try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+        inner = _inflate(data, 1 << 20)
+        return data.decode("utf-8") if inner is None else inner.decode("utf-8", "replace")
+    except (binascii.Error, UnicodeDecodeError):
         return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
 def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
@@ -80,13 +82,7 @@ def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
         for match in ESCAPES.finditer(text):
             yield match.start(), match.end(), ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), match[0])
     for match in BASE64.finditer(text):
-        run = match[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        inner = _inflate(data, 1 << 20)
-        decoded = _text(data if inner is None else inner)
+        decoded = _opened(match[0])
         if decoded:
             yield match.start(), match.end(), decoded
 
