@@ -211,6 +211,21 @@ def test_secrets_in_encoded_texts_with_unprintable_characters(mark):
         assert find_secrets(coded)[1] == [(0, 0, len(coded))]
 
 
+@pytest.mark.parametrize("width, end", [(76, "\n"), (64, "\r\n"), (30, "\n  ")])
+def test_secrets_in_wrapped_base64(width, end):
+    noise = random.Random(7).choices("äöüéß漢字 ", k=300)
+    plain = "".join([*noise, " password=" + "hunter2" * 20, *noise]).encode()  # made up for the test
+    for data in (plain, gzip.compress(plain), zlib.compress(plain)):
+        coded = base64.b64encode(data).decode()
+        block = end.join(coded[at:at + width] for at in range(0, len(coded), width))
+        assert find_secrets(f"key:\n{block}\nend of it")[1] == [(5, 0, 5 + len(block))]
+
+
+def test_secrets_in_separate_base64_lines_of_equal_width():
+    lines = [base64.b64encode(f"password=hunter{k}hunter".encode()).decode().rstrip("=") for k in range(3)]  # made up for the test
+    assert len(find_secrets("\n".join(lines))[1]) == 3
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div>%s<footer>c</footer></body></html>"""

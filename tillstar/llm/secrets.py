@@ -32,6 +32,8 @@ ESCAPES = re.compile(r"(?:[!-\[\]-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-\
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=[ \t]*(?:[\r\n]|\Z))")
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -49,17 +51,23 @@ def scan(text: str) -> Iterator[Span]:
 
 
 def _inflate(data: bytes, limit: int) -> bytes | None:
-    """The content of gzip or zlib data, or None; at most ``limit`` bytes in one piece."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
-    out, opener = [], zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        while data:
-            out.append(opener.decompress(data, limit))
-            data = opener.unconsumed_tail
-    except zlib.error:
-        return None
-    return b"".join(out)
+    """The content of gzip or zlib data, or None; at most ``limit`` bytes in one piece.
+
+    What follows the compressed data is opened too if it is compressed, and kept as it is otherwise.
+    """
+    out = []
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        opener, rest, part = zlib.decompressobj(zlib.MAX_WBITS | 32), data, []
+        try:
+            while rest:
+                part.append(opener.decompress(rest, limit))
+                rest = opener.unconsumed_tail
+            part.append(opener.flush())
+        except zlib.error:
+            break
+        out += part
+        data = opener.unused_data
+    return b"".join([*out, data]) if out else None
 
 
 def _opened(run: str) -> str | None:
@@ -73,6 +81,32 @@ def _opened(run: str) -> str | None:
         return None
 
 
+def _base64_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Base64 runs that hold text, as start, end and content.
+
+    Lines of equal width and a shorter last one are one run, as encoders wrap
+    their output.  If they make no text together, each line is a run.
+    """
+    at = 0
+    while match := BASE64.search(text, at):
+        lines, width, tail = [match.span()], len(match[0]), None
+        while text[lines[-1][1] - 1] != "=" and (more := NEXT_LINE.match(text, lines[-1][1])):
+            if len(more[1]) != width:
+                tail = more.span(1) if len(more[1]) < width else None
+                break
+            lines.append(more.span(1))
+        at = lines[-1][1]
+        for block in ([*lines, tail] if tail else [], lines if len(lines) > 1 else []):
+            if block and (decoded := _opened("".join(text[a:b] for a, b in block))):
+                at = block[-1][1]
+                yield block[0][0], at, decoded
+                break
+        else:
+            for start, end in lines:
+                if decoded := _opened(text[start:end]):
+                    yield start, end, decoded
+
+
 def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
     """Encoded runs of ``text``, as start, end and what they decode to."""
     if "%" in text:
@@ -81,10 +115,7 @@ def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
     if "\\" in text:
         for match in ESCAPES.finditer(text):
             yield match.start(), match.end(), ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), match[0])
-    for match in BASE64.finditer(text):
-        decoded = _opened(match[0])
-        if decoded:
-            yield match.start(), match.end(), decoded
+    yield from _base64_runs(text)
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
