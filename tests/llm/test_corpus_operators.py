@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import packing
 from tillstar.llm.decontamination import benchmark_hits, without_words
 from tillstar.llm.exact_duplicates import exact_duplicates
-from tillstar.llm.html_text import extract_main_text
+from tillstar.llm.html_text import DEFAULT_WEIGHTS, extract_main_text, main_text
 from tillstar.llm.importance import resample, threshold
 from tillstar.llm.licenses import TEXTS, Finder, align, known_notices, license_notices
 from tillstar.llm.near_duplicates import near_duplicates
@@ -237,6 +237,18 @@ def test_main_text(spark):
     assert got == {1: want, 2: want, 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>%s</article></div>",
+    "<div class=sidebar><form><main>%s</main></form></div><div class=comments><article>Nice story my friend</article></div>",
+    "<div class='post no-comments'>%s</div>",
+])
+def test_main_text_in_elements_named_after_their_layout_or_heading(page):
+    story = ("<h1>Title</h1><p>First part of it all.</p><h2 id='notice-period'>Notice period</h2><p>Three months or more.</p>"
+             "<section id='related-work'><h2 id=search>Search</h2><p>Many others wrote on it.</p></section>")
+    want = "Title First part of it all. Notice period Three months or more. Search Many others wrote on it."
+    assert main_text(f"<html><body>{page % story}</body></html>", DEFAULT_WEIGHTS) == want
+
+
 def test_license_notices(spark, empty):
     assert align(list("abcxdef"), list("abcdef")) == [(0, 0), (1, 1), (2, 2), (4, 3), (5, 4), (6, 5)]
     text = "Some words. Licensed under the Apache License, Version 2.0. More words. Released under the MIT License. End"

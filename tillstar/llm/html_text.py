@@ -21,21 +21,26 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import map_rows
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-NAME_WORD = re.compile(r"[A-Za-z][a-z]*")
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content runs to their own end tag, whatever it looks like.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "xmp", "noembed"}
 # Elements that never hold article text.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "button", "select", "dialog", "object", "canvas", "audio", "video",
          "fieldset", "label", "head"}
-# Words in a class, id or role that mark such parts.
-ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored",
-               "promo", "promotion", "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar",
-               "aside", "footer", "masthead", "cookie", "cookies", "consent", "notice", "gdpr", "newsletter", "subscribe",
-               "signup", "login", "comment", "comments", "disqus", "respond", "replies", "share", "sharing", "social",
-               "related", "recommended", "popup", "modal", "toolbar", "pagination", "pager", "search", "complementary",
+# Whole class names, ids and roles of such parts.
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "ad-container", "ad-slot", "ad-wrapper",
+               "adsbygoogle", "banner", "sponsor", "sponsored", "promo", "promotion", "nav", "navbar", "navigation", "main-nav",
+               "site-nav", "main-navigation", "site-navigation", "post-navigation", "menu", "main-menu", "breadcrumb",
+               "breadcrumbs", "sidebar", "aside", "widget-area", "footer", "site-footer", "page-footer", "masthead", "site-header",
+               "cookie", "cookies", "cookie-notice", "cookie-banner", "cookie-bar", "cookie-consent", "consent", "gdpr",
+               "newsletter", "newsletter-signup", "subscribe", "signup", "login", "comment", "comments", "comments-area",
+               "comment-list", "comment-respond", "disqus", "disqus_thread", "respond", "replies", "share", "sharing",
+               "share-buttons", "social", "social-share", "social-links", "related", "related-posts", "related-articles",
+               "recommended", "popup", "modal", "toolbar", "pagination", "pager", "search", "search-form", "complementary",
                "contentinfo"}
+# Elements whose id is often made from the heading of a part of the article.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -51,18 +56,18 @@ def _aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main", "article") or not attributes:
         return False
-    return any(word.lower() in ASIDE_NAMES for groups in NAMES.findall(attributes) for value in groups
-               for word in NAME_WORD.findall(value))
+    return any(word in ASIDE_NAMES for kind, *values in NAMES.findall(attributes)
+               if kind.lower() != "id" or name not in TITLED for word in "".join(values).lower().split())
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags and texts in page order: kind (``open``, ``close`` or ``text``), value, and whether it is in a part left out."""
-    at, stack, barred, articles = 0, [], 0, 0
+def _parts(page: str) -> Iterator[tuple[str, str, str]]:
+    """Tags and texts in page order: kind (``open``, ``single``, ``close`` or ``text``), value and attributes."""
+    at = 0
     while True:
         match = TOKEN.search(page, at)
         text = page[at:match.start() if match else len(page)]
         if text:
-            yield "text", text, barred > 0
+            yield "text", text, ""
         if match is None:
             return
         at = match.end()
@@ -70,26 +75,65 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         if not name:
             continue
         if match[1]:
-            inside = barred > 0
-            if any(held == name for held, _ in stack):
-                while stack:
-                    held, aside = stack.pop()
-                    barred -= aside
-                    articles -= held == "article"
-                    if held == name:
-                        break
-            yield "close", name, inside
+            yield "close", name, ""
         elif name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
-            yield "open", name, True
+            yield "single", name, ""
+        else:
+            yield "single" if name in VOID or match[3].rstrip().endswith("/") else "open", name, match[3]
+
+
+def _close(stack: list[tuple], name: str) -> list[tuple]:
+    """Take the innermost open element called ``name`` off the stack, with all that is open in it."""
+    for k in range(len(stack) - 1, -1, -1):
+        if stack[k][0] == name:
+            closed = stack[k:]
+            del stack[k:]
+            return closed
+    return []
+
+
+def _around_article(parts: list[tuple[str, str, str]]) -> set[int]:
+    """Places of the tags that open an element around the longest ``main``, or else the longest ``article``."""
+    stack, best, around, length = [], (False, -1), set(), 0
+    for k, (kind, value, _) in enumerate([*parts, ("close", "", "")]):
+        if kind == "text":
+            length += len(value)
+        elif kind == "open":
+            stack.append((value, k, length))
+        elif kind == "close":
+            depth, closed = len(stack), _close(stack, value) if value else stack
+            for at, (name, _, start) in enumerate(closed):
+                if name in ("main", "article") and (name == "main", length - start) > best:
+                    best = name == "main", length - start
+                    around = {place for _, place, _ in [*stack[:depth - len(closed)], *closed[:at]]}
+    return around
+
+
+def events(page: str) -> Iterator[tuple[str, str, bool]]:
+    """Tags and texts in page order: kind (``open``, ``close`` or ``text``), value, and whether it is in a part left out."""
+    parts = list(_parts(page))
+    around = _around_article(parts)
+    stack, barred, articles = [], 0, 0
+    for k, (kind, value, attributes) in enumerate(parts):
+        if kind == "text":
+            yield "text", value, barred > 0
+        elif kind == "close":
+            inside = barred > 0
+            for held, aside in _close(stack, value):
+                barred -= aside
+                articles -= held == "article"
+            yield "close", value, inside
+        elif value in RAW:
+            yield "open", value, True
         else:
-            aside = _aside(name, match[3], articles > 0)
-            if name not in VOID and not match[3].rstrip().endswith("/"):
-                stack.append((name, aside))
+            aside = k not in around and _aside(value, attributes, articles > 0)
+            if kind == "open":
+                stack.append((value, aside))
                 barred += aside
-                articles += name == "article"
-            yield "open", name, barred > 0
+                articles += value == "article"
+            yield "open", value, barred > 0
 
 
 def learn(pages: list[str]) -> dict[str, float]:
