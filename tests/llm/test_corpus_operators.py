@@ -23,7 +23,7 @@ from tillstar.llm.licenses import TEXTS, Finder, align, known_notices, license_n
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.secrets import find_secrets, secret_spans
 from tillstar.llm.token_counts import TokenTree, count_after_edits, segment_counts
-from tillstar.llm.toxicity import toxicity_scorer
+from tillstar.llm.toxicity import Gains, toxicity_scorer, train
 
 DOCS = "doc_id long, text string, text_sha256 string, name string, key string, first long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "ta") for b in ("ban", "der", "fil", "gos", "hem")]
@@ -191,6 +191,16 @@ def test_toxic_texts_are_found_in_held_out_rows(spark, empty):
     assert empty.select(toxicity_scorer(empty, labels.limit(0))("text")).count() == 0
 
 
+def test_toxic_words_that_few_toxic_texts_share_are_known():
+    rng = random.Random(9)
+    insults = ["".join(rng.choices("bcdfgpquvwxyz", k=8)) for _ in range(25)]  # made up for the test
+    made = [[*rng.choices(WORDS, k=60), *[insults[k // 2 % 25]] * (3 * (k % 2))] for k in range(1500)]
+    model = train([" ".join(rng.sample(words, len(words))) for words in made], [k % 2 == 1 for k in range(1500)])
+    gains = Gains(model.ordinary, model.toxic)
+    assert [word for word in insults if gains.evidence(f"kaban {word} loder")[0] == 0] == []
+    assert gains.evidence(" ".join(WORDS))[0] == 0
+
+
 def test_secrets_under_layers(spark, empty):
     plain = "password=hunter2hunter2"
     coded = base64.b64encode(plain.encode()).decode()

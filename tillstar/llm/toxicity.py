@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 5
+SURPRISE = 15.0  # one string in 10,000 gets there by chance
+MOST_RARE = 1 << 16  # bytes, half of what the compressor looks back on
 WINDOW_WORDS = 8
 _SETTINGS = {"window_log": 17, "hash_log": 16, "chain_log": 16, "search_log": 5, "min_match": 5, "target_length": 0,
              "strategy": zstandard.STRATEGY_GREEDY, "write_content_size": False, "write_dict_id": False,
@@ -75,13 +77,26 @@ def _grams(word: bytes) -> list[bytes]:
     return [padded[k:k + GRAM] for k in range(len(padded) - GRAM + 1)]
 
 
+def _surprise(toxic: int, ordinary: int, share: float) -> float:
+    """Log-likelihood ratio of a string that so many toxic and ordinary texts have, against one that ignores the label."""
+    n = toxic + ordinary
+    return 2 * sum(k * math.log(k / (n * part)) for k, part in ((toxic, share), (ordinary, 1 - share)) if k)
+
+
 def _telling_strings(texts: list[str], toxic: list[bool]) -> list[bytes]:
-    """Strings, as often as they occur, that 5% of toxic texts but hardly any other text has."""
-    held, sizes = (Counter(), Counter()), Counter(toxic)
+    """Strings, as often as they occur, that toxic texts have more than by chance, and hardly any other text has.
+
+    Chance goes by the length of the texts, as long ones hold more strings of any kind.
+    """
+    held, sizes, lengths = (Counter(), Counter()), Counter(toxic), Counter()
     for text, label in zip(texts, toxic):
-        held[label].update({gram for word in set(words_of(text)) for gram in _grams(word)})
+        words = words_of(text)
+        lengths[label] += len(words)
+        held[label].update({gram for word in set(words) for gram in _grams(word)})
+    share = lengths[True] / max(1, lengths.total())
     telling = {gram for gram, n in held[True].items()
-               if n >= max(2, 0.05 * sizes[True]) and held[False][gram] <= 0.001 * sizes[False]}
+               if held[False][gram] <= 0.001 * sizes[False] and n > share * (n + held[False][gram])
+               and _surprise(n, held[False][gram], share) >= SURPRISE}
     found = []
     for text, label in zip(texts, toxic):
         for word in words_of(text) if label else ():
@@ -115,7 +130,11 @@ def train(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     ordinary = _dictionary([windows[k] for k in rng.permutation(len(windows))[:60_000]], 4096)
     strings = _telling_strings(texts, toxic)
     samples = [b"".join(strings[k] for k in rng.integers(0, len(strings), 20)) for _ in range(2000)] if strings else []
-    gains = Gains(ordinary, known := _dictionary(samples, 1024))
+    known = _dictionary(samples, 1024)
+    # Training keeps the frequent strings; the rare ones go before them.
+    rare = [string for string, _ in reversed(Counter(strings).most_common()) if string not in known]
+    known = b"".join(rare)[-MOST_RARE:] + known
+    gains = Gains(ordinary, known)
     x = np.array([(1.0, *gains.evidence(text)) for text in texts])
     y = np.array(toxic, dtype=float)
     w = np.zeros(3)
