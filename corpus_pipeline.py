@@ -48,7 +48,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=jobs.NEAR_SHINGLE_WORDS, percent=jobs.NEAR_PERCENT)
+    groups = near_duplicates(docs, percent=jobs.NEAR_PERCENT)
     return without(docs, groups.where("not kept"), "pipeline-near")
 
 

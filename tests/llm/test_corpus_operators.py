@@ -14,6 +14,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tillstar.llm import packing
 from tillstar.llm.decontamination import benchmark_hits, without_words
 from tillstar.llm.exact_duplicates import exact_duplicates
@@ -90,6 +91,13 @@ def test_near_duplicates_equal_brute_force(spark, block_shingles):
     assert {row.doc_id: row.component_id for row in got.collect()} == want
 
 
+def test_pipeline_keeps_texts_that_share_word_pairs_only(spark):
+    words = [f"w{k}" for k in range(60)]
+    changed = [f"x{k}" if k in (15, 30, 45) else word for k, word in enumerate(words)]
+    docs = spark.createDataFrame(rows_of((1, " ".join(words)), (2, " ".join(changed)), (3, " ".join([*words, "end"]))), DOCS)
+    assert sorted(row.doc_id for row in drop_near_duplicates(spark, docs, "").collect()) == [1, 2]
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = sorted(((row.doc_id, row.component_id, row.kept) for row in near_duplicates(odd).collect()), key=str)
     assert got == sorted([(1, 1, True), (1, 1, True), (2, 1, False), (None, None, True), (None, None, True), (3, 3, True),
