@@ -2,9 +2,10 @@
 
 Two generative models count hashed words and word pairs: one over texts of the
 wanted quality, one over all texts.  The ratio of a text's probabilities under
-the two is its importance weight.  Adding Gumbel noise to the logarithm of the
-weight and taking the largest values draws a sample without replacement, with
-chances that follow the weights.
+the two is its importance weight.  The logarithm of the weight is taken per
+n-gram, so that long texts do not drown the noise.  Adding scaled Gumbel noise
+and taking the largest values draws a sample without replacement, with chances
+that follow the weight per n-gram.
 """
 
 from __future__ import annotations
