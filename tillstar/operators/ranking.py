@@ -19,12 +19,12 @@ from tillstar.session import ensure_checkpoint_dir
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
-              totals: Mapping[str, str] | None = None) -> DataFrame:
+              totals: Mapping[str, str] | None = None, kind: str = "int") -> DataFrame:
     """Add a 1-based position of each row in the total order ``order``.
 
     Ties must be broken inside ``order`` for the numbering to be stable.
     ``totals`` maps new columns to the columns whose sum over all rows they
-    hold.  The sorted rows are checkpointed in the shared folder before they
+    hold.  ``kind`` is the type of the positions.  The sorted rows are checkpointed in the shared folder before they
     are counted, so rows and offsets come from the same partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
@@ -40,7 +40,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
                            *[F.sum(new).over(every).alias(new) for new in sums])
     ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind)).drop("_part", "_local", "_offset")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
