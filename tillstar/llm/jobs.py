@@ -15,11 +15,14 @@ from tillstar.llm.decontamination import benchmark_hits
 from tillstar.llm.exact_duplicates import exact_duplicates
 from tillstar.llm.html_text import extract_main_text
 from tillstar.llm.importance import resample
+from tillstar.llm.importance_draw import draw_by_importance
 from tillstar.llm.licenses import license_notices
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.packing import pack
 from tillstar.llm.secrets import secret_spans
+from tillstar.llm.similar_sets import similar_set_groups
 from tillstar.llm.tables import read_table
+from tillstar.llm.token_alignment import align_tokens
 from tillstar.llm.toxicity import toxicity_scorer
 
 NEAR_SHINGLE_WORDS = 2
@@ -102,3 +105,20 @@ def quality_sample(spark: SparkSession, tables: str) -> DataFrame:
 def licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the licence notices found in it."""
     return license_notices(read_table(spark, tables, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, and how they line up."""
+    return align_tokens(read_table(spark, tables, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                        tokenizer_path("piece_bpe_32k.model"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its likeness to the benchmark, and the tenth that is drawn by it."""
+    return draw_by_importance(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"),
+                              percent=10, max_words=1, min_words=20, seed=2024)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the smallest id among those that share most of its four-word shingles."""
+    return similar_set_groups(read_table(spark, tables, "documents"), shingle_words=4, percent=85)
