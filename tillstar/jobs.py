@@ -14,9 +14,13 @@ import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.plans import audits, build, checks, reports, silver
+from tillstar.operators.rows import rows_as_text
+from tillstar.plans import audits, build, checks, dashboard, forecast, reports, silver
+from tillstar.plans.as_sold import order_items_as_sold as lines_as_sold
 from tillstar.plans.star import STAR_TABLES, Star
+from tillstar.plans.vendor import feeds_from_files
 from tillstar.schemas import POS_RECORD_COLUMNS
 from tillstar.session import run_dir, shared_dir
 from tillstar.sources import csv_files, csv_io, export
@@ -380,7 +384,22 @@ def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every price change of a catalog item between deliveries of its price."""
-    return audits.item_price_changes(spark.read.parquet(f"{tables_dir}/price_feed.parquet"))
+    return audits.item_price_changes(read_feed(spark, tables_dir, "price_feed"))
+
+
+def order_items_as_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with the price and loyalty tier that held at the time of sale."""
+    s = Star.from_tables(spark, tables_dir)
+    return lines_as_sold(s.fct_order_items, s.stg_customers, read_feed(spark, tables_dir, "price_feed"))
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly unit sales per item: forecasts for the last four known weeks and the next four."""
+    s = Star.from_tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'demand')}/weekly"
+    forecast.weekly_demand(s.fct_order_items).write.parquet(path)
+    last_day = s.dim_date.agg(F.max("date_day")).first()[0]
+    return forecast.item_demand_forecast(spark.read.parquet(path), last_day)
 
 
 # ------------------------------------------------------- files and outputs
@@ -395,8 +414,7 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> str:
 def feed_file_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair every vendor CSV file; writes normalized CSVs, quarantine and counts."""
     files = read_feed(spark, tables_dir, "feed_files")
-    csv_files.write_normalized(files, run_dir(spark, "feed_repair"))
-    return csv_files.feed_file_repair(files)
+    return csv_files.kept_records(csv_files.write_normalized(files, run_dir(spark, "feed_repair")).parsed)
 
 
 def feed_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,10 +433,42 @@ def feed_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_io.csv_roundtrip(pos, run_dir(spark, "csv_roundtrip"))
 
 
+def _exported_star(spark: SparkSession, feeds: Feeds, purpose: str) -> tuple[str, DataFrame]:
+    """Build the star of ``feeds`` and export its gold tables; returns the export folder and the manifest."""
+    staged = build.stage_star(feeds, f"{run_dir(spark, purpose)}/staging")
+    folder = f"{run_dir(spark, purpose)}/export"
+    return folder, export.export_gold(spark, staged.tables(STAR_TABLES), folder)
+
+
 def gold_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the six gold tables, built from the feeds, to a new folder; return the manifest."""
-    star = Star.from_tables(spark, tables_dir)
-    return export.export_gold(spark, star.tables(STAR_TABLES), run_dir(spark, "gold_export"))
+    """Export the six gold tables, built from the feeds, as the input's current export; return the manifest."""
+    staged = build.stage_star(Feeds.load(spark, tables_dir), f"{run_dir(spark, 'gold_export')}/staging")
+    return export.export_gold(spark, staged.tables(STAR_TABLES), f"{_warehouse(spark, tables_dir)}/exports")
+
+
+def vendor_files_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the vendor files, build the star from their records and export it; every row of its tables, as text."""
+    out = csv_files.write_normalized(read_feed(spark, tables_dir, "feed_files"), run_dir(spark, "vendor_files"))
+    folder, _ = _exported_star(spark, feeds_from_files(out.parsed), "vendor_star")
+    return rows_as_text(export.read_star(spark, folder).tables())
+
+
+def published_star_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the star, then run every dashboard report on the exported tables alone; their rows, as text."""
+    folder, _ = _exported_star(spark, Feeds.load(spark, tables_dir), "published_reports")
+    star = export.read_star(spark, folder)
+    cards = {"kpi_overview": reports.kpi_overview(star.fct_orders, star.fct_order_items)}
+    return rows_as_text(cards | dashboard.dashboard_reports(star), "report")
+
+
+def sliced_dashboard_reports(spark: SparkSession, tables_dir: str, slicers: reports.Slicers = SAMPLE_SLICERS) -> DataFrame:
+    """Every dashboard report but the headline cards, under one set of slicers; their rows, as text.
+
+    The star is written once, since every report reads it; the slicers reach its scans.
+    """
+    folder = run_dir(spark, "sliced_reports")
+    star = build.stage_star(Feeds.load(spark, tables_dir), f"{folder}/staging")
+    return rows_as_text(dashboard.sliced_reports(star, slicers), "report")
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,16 +93,20 @@ def approx_distinct_customers_by_store(stg_pos_orders: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_contact", F.lit(14))).cast("double").alias("distinct_customers"))
 
 
-def item_price_changes(price_feed: DataFrame) -> DataFrame:
-    """Every delivery whose price for an item differs from the item's delivery before.
+def price_deliveries(price_feed: DataFrame) -> DataFrame:
+    """Every delivery of an item's price: item_code, delivered_at and price.
 
     Rows without a readable code or price are left out.  Where one delivery has
     several prices for a code, the largest counts.
     """
-    cleaned = price_feed.select(normalize_code("item_code").alias("item_code"), parse_money(F.col("unit_price")).alias("price"),
-                                F.col("loaded_at").alias("changed_at"))
-    deliveries = (cleaned.where(F.col("item_code").isNotNull() & F.col("price").isNotNull())
-                  .groupBy("item_code", "changed_at").agg(F.max("price").alias("new_price")))
-    before = F.lag("new_price").over(Window.partitionBy("item_code").orderBy("changed_at"))
-    changes = deliveries.withColumn("old_price", before).where("old_price != new_price")
-    return changes.select("item_code", "changed_at", "old_price", "new_price")
+    cleaned = price_feed.select(normalize_code("item_code").alias("item_code"), F.col("loaded_at").alias("delivered_at"),
+                                parse_money(F.col("unit_price")).alias("price"))
+    return (cleaned.where(F.col("item_code").isNotNull() & F.col("price").isNotNull())
+            .groupBy("item_code", "delivered_at").agg(F.max("price").alias("price")))
+
+
+def item_price_changes(price_feed: DataFrame) -> DataFrame:
+    """Every delivery whose price for an item differs from the item's delivery before (see :func:`price_deliveries`)."""
+    before = F.lag("price").over(Window.partitionBy("item_code").orderBy("delivered_at"))
+    changes = price_deliveries(price_feed).withColumn("old_price", before).where("old_price != price")
+    return changes.select("item_code", F.col("delivered_at").alias("changed_at"), "old_price", F.col("price").alias("new_price"))

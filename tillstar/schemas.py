@@ -43,11 +43,19 @@ FEED_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+PRICE_FEED = T.StructType([
+    T.StructField("item_code", T.StringType()),
+    T.StructField("unit_price", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 FEEDS = {
     "catalog_feed": CATALOG_FEED,
     "loyalty_feed": LOYALTY_FEED,
     "pos_feed": POS_FEED,
     "feed_files": FEED_FILES,
+    "price_feed": PRICE_FEED,
 }
 
 # The five text columns of a till record, in file order.

@@ -12,7 +12,10 @@ byte-order mark is ignored.  Empty lines are skipped; a line of spaces is
 a one-field record.  Records are numbered after skipping, header = 1.  In
 feeds with a merge column, a record with k surplus fields has the merge
 column and the next k fields rejoined with commas.  Records whose width
-still differs from the header's are rejected.
+still differs from the header's are rejected, or stop the run in strict mode.
+
+Parsing is the costly part, so callers that need several results parse once
+(:func:`parsed_files`), write that, and derive the rest from it.
 """
 
 from __future__ import annotations
@@ -65,22 +68,25 @@ def merge_surplus(fields: Column, width: Column, merge_at: Column) -> Column:
     return F.when((k > 0) & (F.coalesce(merge_at, F.lit(0)) > 0), merged).otherwise(fields)
 
 
-def parsed_files(feed_files: DataFrame, merge_columns: dict[str, str] | None = None) -> DataFrame:
+def parsed_files(feed_files: DataFrame, merge_columns: dict[str, str] | None = None, strict: bool = False) -> DataFrame:
     """Per file: its header and its data records, parsed and merged, as arrays.
 
-    Columns: file_name, feed, header, records.  ``records`` is an array of
-    structs (record_no, expected, actual, fields), header excluded, in
+    Columns: file_name, feed, received_at, header, records.  ``records`` is an
+    array of structs (record_no, expected, actual, fields), header excluded, in
     record order, so a later explode only unpacks finished values.
+
+    With ``strict``, reading a file that has a record of the wrong width fails,
+    and the error names the first such record and both widths.
     """
     merge_columns = MERGE_COLUMNS if merge_columns is None else merge_columns
     text = F.regexp_replace("content", BOM, "")
     raw_records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
-    with_fields = feed_files.select("file_name", "feed", F.transform(raw_records, split_fields).alias("all"))
+    with_fields = feed_files.select("file_name", "feed", "received_at", F.transform(raw_records, split_fields).alias("all"))
     merge_name = F.lit(None).cast("string")
     for feed, column in merge_columns.items():
         merge_name = F.when(F.col("feed") == feed, F.lit(column)).otherwise(merge_name)
     with_header = with_fields.select(
-        "file_name", "feed", F.get(F.col("all"), 0).alias("header"),
+        "file_name", "feed", "received_at", F.get(F.col("all"), 0).alias("header"),
         F.slice(F.col("all"), 2, F.greatest(F.size("all") - 1, F.lit(0))).alias("data"),
         merge_name.alias("merge_name"))
     width = F.size("header")
@@ -91,7 +97,13 @@ def parsed_files(feed_files: DataFrame, merge_columns: dict[str, str] | None = N
         return F.struct((i + 2).cast("int").alias("record_no"), width.cast("int").alias("expected"),
                         F.size(merged).cast("int").alias("actual"), merged.alias("fields"))
 
-    return with_header.select("file_name", "feed", "header", F.transform("data", record).alias("records"))
+    parsed = with_header.select("file_name", "feed", "received_at", "header", F.transform("data", record).alias("records"))
+    if not strict:
+        return parsed
+    wrong = F.get(F.filter("records", lambda r: r["actual"] != r["expected"]), F.lit(0))
+    problem = F.concat("file_name", F.lit(": record "), wrong["record_no"], F.lit(" has "), wrong["actual"],
+                       F.lit(" fields, the header has "), wrong["expected"])
+    return parsed.withColumn("records", F.when(wrong.isNotNull(), F.raise_error(problem)).otherwise(F.col("records")))
 
 
 def _records(parsed: DataFrame) -> DataFrame:
@@ -101,25 +113,53 @@ def _records(parsed: DataFrame) -> DataFrame:
     filter, which it would push below the parse and so inline the whole-file
     parse once per record; files without data records are dropped afterwards.
     """
-    exploded = parsed.select("file_name", F.explode_outer("records").alias("r"))
-    return exploded.where(F.col("r").isNotNull()).select("file_name", "r.*")
+    exploded = parsed.withColumn("r", F.explode_outer("records")).where(F.col("r").isNotNull())
+    return exploded.select("file_name", "feed", "received_at", "header", "r.*")
 
 
-def feed_file_repair(feed_files: DataFrame) -> DataFrame:
+def kept_records(parsed: DataFrame) -> DataFrame:
     """Kept data records: file_name, record_no, fields (values unquoted, never trimmed)."""
-    records = _records(parsed_files(feed_files))
-    return records.where(F.col("actual") == F.col("expected")).select("file_name", "record_no", "fields")
+    return _records(parsed).where(F.col("actual") == F.col("expected")).select("file_name", "record_no", "fields")
 
 
-def feed_file_rejects(feed_files: DataFrame) -> DataFrame:
+def rejected_records(parsed: DataFrame) -> DataFrame:
     """Data records whose width after merging is not the header's width."""
-    records = _records(parsed_files(feed_files))
-    return records.where(F.col("actual") != F.col("expected")).select("file_name", "record_no", "expected", "actual")
+    return (_records(parsed).where(F.col("actual") != F.col("expected"))
+            .select("file_name", "record_no", "expected", "actual"))
+
+
+def typed_records(parsed: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """The kept records of one feed as rows, values found by the names in each file's own header.
+
+    Returns ``columns``, with empty fields and columns that a file lacks as
+    NULL, then ``file_name``, ``received_at`` and ``record_no``.
+    """
+    kept = _records(parsed.where(F.col("feed") == feed)).where(F.col("actual") == F.col("expected"))
+
+    def value(column: str) -> Column:
+        place = F.array_position("header", F.lit(column)).cast("int") - 1
+        return F.nullif(F.when(place >= 0, F.get("fields", place)), F.lit("")).alias(column)
+
+    return kept.select(*map(value, columns), "file_name", "received_at", "record_no")
+
+
+def feed_file_repair(feed_files: DataFrame) -> DataFrame:
+    """The records of vendor files that are kept (see :func:`kept_records`)."""
+    return kept_records(parsed_files(feed_files))
+
+
+def feed_file_rejects(feed_files: DataFrame) -> DataFrame:
+    """The records of vendor files that are rejected (see :func:`rejected_records`)."""
+    return rejected_records(parsed_files(feed_files))
 
 
 def feed_ingest_counts(feed_files: DataFrame) -> DataFrame:
+    """Records kept and rejected per vendor file (see :func:`ingest_counts`)."""
+    return ingest_counts(parsed_files(feed_files))
+
+
+def ingest_counts(parsed: DataFrame) -> DataFrame:
     """Per file: data records, records kept and records rejected, straight from the arrays."""
-    parsed = parsed_files(feed_files)
     kept = F.size(F.filter("records", lambda r: r.getField("actual") == r.getField("expected")))
     return parsed.select(
         "file_name", "feed",
@@ -130,8 +170,9 @@ def feed_ingest_counts(feed_files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IngestResult:
-    """Where one ingest run wrote its output."""
+    """Where one ingest run wrote its output, and the parsed files that it came from."""
 
+    parsed: DataFrame
     normalized_dir: str
     rejects_dir: str
     counts_dir: str
@@ -150,20 +191,24 @@ def csv_line(fields: Column) -> Column:
 def write_normalized(feed_files: DataFrame, out_dir: str) -> IngestResult:
     """Write one normalized CSV per input file, the quarantine and the counts.
 
+    The files are parsed once; all output comes from the parsed records.
+
     CSVs are UTF-8 with the file's own header, LF line ends and a final
     newline; values are never trimmed.  A file without kept records gets a CSV
     with its header alone.  Each name has its own folder
     ``<out_dir>/normalized/feed=<feed>/file_name=<name>/``, with one CSV for
     each time that it was delivered.  Spark names these part files ``.txt``.
     """
+    parsed_files(feed_files).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    parsed = feed_files.sparkSession.read.parquet(f"{out_dir}/parsed")
     kept = F.filter("records", lambda r: r.getField("actual") == r.getField("expected"))
     lines = F.concat(F.array(csv_line(F.coalesce("header", F.array().cast("array<string>")))),
                      F.transform(kept, lambda r: csv_line(r.getField("fields"))))
-    (parsed_files(feed_files).select("feed", "file_name", F.array_join(lines, "\n").alias("value"))
+    (parsed.select("feed", "file_name", F.array_join(lines, "\n").alias("value"))
      .write.mode("errorifexists").partitionBy("feed", "file_name").option("maxRecordsPerFile", 1)
      .text(f"{out_dir}/normalized"))
     rejects_dir = f"{out_dir}/rejects"
-    feed_file_rejects(feed_files).write.mode("errorifexists").parquet(rejects_dir)
+    rejected_records(parsed).write.mode("errorifexists").parquet(rejects_dir)
     counts_dir = f"{out_dir}/counts"
-    feed_ingest_counts(feed_files).write.mode("errorifexists").parquet(counts_dir)
-    return IngestResult(f"{out_dir}/normalized", rejects_dir, counts_dir)
+    ingest_counts(parsed).write.mode("errorifexists").parquet(counts_dir)
+    return IngestResult(parsed, f"{out_dir}/normalized", rejects_dir, counts_dir)
