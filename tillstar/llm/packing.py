@@ -52,7 +52,8 @@ class ChunkTokenizer:
         """Ids of new chunks.
 
         Marks after a letter are tokens of their own, and the tokenizer lower-cases
-        words, so a word is looked up without either.
+        words, so a word is looked up without either.  A letter whose lower case
+        ends in a combining mark is no letter in this sense.
         """
         split = {}
         for chunk in chunks:
@@ -60,7 +61,7 @@ class ChunkTokenizer:
             marks = chunk[len(word):]
             if word.isascii() and word.isalpha():
                 word = word.lower()
-            if word != chunk and word[-1:].isalpha():
+            if word != chunk and word.lower()[-1:].isalpha():
                 split[chunk] = word, marks
         parts = self._encode({part for chunk in chunks for part in split.get(chunk, (chunk,))})
         self.recent.update(parts)
