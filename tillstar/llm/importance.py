@@ -2,10 +2,9 @@
 
 Two generative models count hashed words and word pairs: one over texts of the
 wanted quality, one over all texts.  The ratio of a text's probabilities under
-the two is its importance weight.  The logarithm of the weight is taken per
-n-gram, so that long texts do not drown the noise.  Adding scaled Gumbel noise
-and taking the largest values draws a sample without replacement, with chances
-that follow the weight per n-gram.
+the two is its importance weight.  Adding Gumbel noise to the logarithm of the
+weight and taking the largest values draws a sample without replacement, with
+chances that follow the weights.
 """
 
 from __future__ import annotations
@@ -91,7 +90,7 @@ def resample(docs: DataFrame, wanted: DataFrame, share: float = 0.5, seed: int =
     """Select ``share`` of ``docs`` (``doc_id``, ``text``) so that it resembles ``wanted`` (``doc_id``).
 
     Returns one row per input row: ``doc_id``, ``log_weight`` (log of the
-    importance weight per n-gram), ``score`` (with the noise) and ``selected``.
+    importance weight), ``score`` (with the noise) and ``selected``.
     The noise depends on the id and ``seed`` alone.  Texts without words have
     weight 0 in the logarithm; ties at the threshold are all selected.  The
     wanted texts' model is fitted on about ``max_wanted`` of them at most.
@@ -101,13 +100,12 @@ def resample(docs: DataFrame, wanted: DataFrame, share: float = 0.5, seed: int =
     def rows(each: Iterator[dict]) -> Iterator[tuple]:
         for row in each:
             counts = ngram_counts(row["text"])
-            yield row["doc_id"], float(counts @ ratios / max(1, counts.sum()))
+            yield row["doc_id"], float(counts @ ratios)
 
     weights = map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), rows,
                        "doc_id long, log_weight double")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    spread = 0.05  # noise against the scale of a weight per n-gram
-    scores = staged(weights.withColumn("score", F.col("log_weight") - spread * F.log(-F.log(uniform))), "importance")
+    scores = staged(weights.withColumn("score", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
     k = round(share * scores.count())
     if k == 0:
         return scores.withColumn("selected", F.lit(False))
