@@ -27,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 HEX_PROBE = re.compile(r"[0-9a-f]{8}")
 
-PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-ESCAPES = re.compile(r"(?:[!-\[\]-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-\[\]-~]*")
+# Runs that may be encoded: those without an encoded character are passed over, in one step however long they are.
+PRINTABLE = re.compile(r"[!-~]+")
+PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
+ESCAPED = re.compile(r"(?:[!-\[\]-~]++|\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))++")
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
@@ -76,7 +78,10 @@ def _opened(run: str) -> str | None:
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
         inner = _inflate(data, 1 << 20)
-        return data.decode("utf-8") if inner is None else inner.decode("utf-8", "replace")
+        if inner is None and data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+            return data.decode("utf-16")
+        text = data.decode("utf-8") if inner is None else inner.decode("utf-8", "replace")
+        return text.replace("\0", "")  # what is left of plain letters in UTF-16
     except (binascii.Error, UnicodeDecodeError):
         return None
 
@@ -110,11 +115,13 @@ def _base64_runs(text: str) -> Iterator[tuple[int, int, str]]:
 def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
     """Encoded runs of ``text``, as start, end and what they decode to."""
     if "%" in text:
-        for match in PERCENT.finditer(text):
-            yield match.start(), match.end(), urllib.parse.unquote(match[0], errors="replace")
+        for match in PRINTABLE.finditer(text):
+            if PERCENT.search(match[0]):
+                yield match.start(), match.end(), urllib.parse.unquote(match[0], errors="replace")
     if "\\" in text:
-        for match in ESCAPES.finditer(text):
-            yield match.start(), match.end(), ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), match[0])
+        for match in ESCAPED.finditer(text):
+            if "\\" in match[0]:
+                yield match.start(), match.end(), ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), match[0])
     yield from _base64_runs(text)
 
 
