@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import map_rows
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag as far as it goes when it never ends: up to a quote that is never closed.
+BROKEN = re.compile(r"</?[a-zA-Z][^\s/>]*(?:[^>\"']|\"[^\"]*\"|'[^']*')*+", re.S)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content runs to their own end tag, whatever it looks like.
@@ -60,11 +62,28 @@ def _aside(name: str, attributes: str, in_article: bool) -> bool:
                if kind.lower() != "id" or name not in TITLED for word in "".join(values).lower().split())
 
 
+def _next_tag(page: str, at: int, end: int) -> re.Match | None:
+    """The next tag or comment from ``at`` on; ``end`` is where the last tag of the page may end.
+
+    A tag whose quote is never closed is text up to that quote, the last one in
+    the page, so a page of nothing but broken tags takes no longer than another.
+    """
+    while (at := page.find("<", at)) >= 0:
+        if at >= end and not page.startswith("<!--", at):
+            at = page.find("<!--", at)  # no tag ends from here on, but a comment needs no end
+            return TOKEN.match(page, at) if at >= 0 else None
+        if match := TOKEN.match(page, at):
+            return match
+        broken = BROKEN.match(page, at)
+        at = broken.end() if broken else at + 1
+    return None
+
+
 def _parts(page: str) -> Iterator[tuple[str, str, str]]:
     """Tags and texts in page order: kind (``open``, ``single``, ``close`` or ``text``), value and attributes."""
-    at = 0
+    at, end = 0, page.rfind(">") + 1
     while True:
-        match = TOKEN.search(page, at)
+        match = _next_tag(page, at, end)
         text = page[at:match.start() if match else len(page)]
         if text:
             yield "text", text, ""
