@@ -9,6 +9,7 @@ import base64
 import gzip
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -24,7 +25,7 @@ from tillstar.llm.licenses import TEXTS, Finder, align, known_notices, license_n
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.secrets import find_secrets, secret_spans
 from tillstar.llm.token_counts import TokenTree, count_after_edits, segment_counts
-from tillstar.llm.toxicity import Gains, toxicity_scorer, train
+from tillstar.llm.toxicity import Evidence, toxicity_scorer, train
 
 DOCS = "doc_id long, text string, text_sha256 string, name string, key string, first long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "ta") for b in ("ban", "der", "fil", "gos", "hem")]
@@ -204,9 +205,33 @@ def test_toxic_words_that_few_toxic_texts_share_are_known():
     insults = ["".join(rng.choices("bcdfgpquvwxyz", k=8)) for _ in range(25)]  # made up for the test
     made = [[*rng.choices(WORDS, k=60), *[insults[k // 2 % 25]] * (3 * (k % 2))] for k in range(1500)]
     model = train([" ".join(rng.sample(words, len(words))) for words in made], [k % 2 == 1 for k in range(1500)])
-    gains = Gains(model.ordinary, model.toxic)
-    assert [word for word in insults if gains.evidence(f"kaban {word} loder")[0] == 0] == []
-    assert gains.evidence(" ".join(WORDS))[0] == 0
+    evidence = Evidence(model.ordinary, model.toxic, model.stems)
+    assert [word for word in insults if evidence.of(f"kaban {word} loder")[1] == 0] == []
+    assert evidence.of(" ".join(WORDS))[1] == 0
+
+
+def test_stems_that_toxic_texts_repeat_are_known():
+    rng, made = random.Random(12), []
+    for k in range(900):  # every other text has a made-up stem in many of its words, the others now and then
+        words = rng.choices(WORDS, k=rng.randint(80, 300))
+        for place in rng.sample(range(len(words)), len(words) // 40 + 2 if k % 2 else rng.random() < 0.3):
+            words[place] = "vorgrisk" + rng.choice(WORDS)
+        made.append(" ".join(words))
+    labels = [k % 2 == 1 for k in range(900)]
+    model = train(made[:600], labels[:600])
+    evidence = Evidence(model.ordinary, model.toxic, model.stems)
+    right = sum((sum(a * b for a, b in zip(evidence.of(text), model.weights)) > 0) == label
+                for text, label in zip(made[600:], labels[600:]))
+    assert right >= 290
+
+
+def test_toxicity_of_long_texts_and_repeated_rows(spark):
+    docs = [(k, " ".join(random.Random(k).choices(WORDS, k=50)) + (" vilewretch" * 3 if k % 2 else "")) for k in range(200)]
+    long_text = " ".join(random.Random(1).choices(WORDS, k=100_000))
+    frame = spark.createDataFrame(rows_of(*docs, (300, long_text), (300, long_text), (301, long_text + " vilewretch" * 3)), DOCS)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
+    scores = [tuple(row) for row in frame.where("doc_id >= 300").select("doc_id", toxicity_scorer(frame, labels)("text")).collect()]
+    assert scores[0] == scores[1] and scores[0][1] < 0.5 <= scores[2][1]
 
 
 def test_secrets_under_layers(spark, empty):
@@ -314,3 +339,56 @@ def test_threshold_is_the_kth_largest(spark):
     scores = spark.createDataFrame([(v,) for v in values], "score double")
     for k in (1, 700, 3000):
         assert threshold(scores, "score", k, exact_rows=5) == sorted(values, reverse=True)[k - 1]
+
+
+@pytest.mark.parametrize("text", ["100% " + "ab" * 1_000_000, "\\ " + "a\\" * 700_000, "%41" * 600_000, "\\x41" * 500_000])
+def test_secrets_in_long_runs_take_seconds(text):
+    start = time.perf_counter()
+    find_secrets(text)
+    assert time.perf_counter() - start < 20
+
+
+def test_secrets_in_encoded_utf16():
+    coded = base64.b64encode("password=hunter2hunter2".encode("utf-16")).decode()  # made up for the test
+    assert find_secrets(coded)[1] == [(0, 0, len(coded))]
+    coded = base64.b64encode("password=hunter2hunter2".encode("utf-16-le")).decode()
+    assert find_secrets(coded)[1] == [(0, 0, len(coded))]
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a b="', "<a b='\"", "<", "</", "<!x ", '<a b="c" '])
+def test_pages_of_broken_tags_take_seconds(broken):
+    start = time.perf_counter()
+    text = main_text("<article><p>kaban loder</p></article>" + broken * 200_000, DEFAULT_WEIGHTS)
+    assert "kaban loder" in text and time.perf_counter() - start < 20
+
+
+def test_tag_with_an_open_quote_hides_nothing_after_it():
+    page = '<article><p>kaban</p><a href="x>loder</a> <p>milfil negos rutahem</p></article>'
+    assert main_text(page, DEFAULT_WEIGHTS).endswith("milfil negos rutahem")
+
+
+@pytest.mark.parametrize("gap", ["\n", "\t", "\r\n"])
+def test_edits_of_texts_without_spaces_encode_little(vocabulary, gap):
+    count = lambda text: len(packing.tokenizer(vocabulary).ids(text)) // 4
+    rng, text = random.Random(2), gap.join(random.Random(1).choices(WORDS, k=20_000))
+    tree = TokenTree(text, count)
+    for insert in ("X", gap.join(WORDS * 400), "Y", ""):
+        at = rng.randrange(len(text))
+        text = text[:at] + insert + text[at + 3:]
+        tree.edit(at, at + 3, insert)
+    assert tree.text == text and tree.total == count(text)
+    assert tree.encoded < 2 * len(gap.join(WORDS * 400))
+    before = tree.encoded
+    tree.edit(len(text) // 2, len(text) // 2, "Z")
+    assert tree.encoded - before < 2000
+
+
+def test_ids_of_random_letters_equal_the_tokenizer(vocabulary):
+    from tokenizers import Tokenizer
+
+    whole, rng = Tokenizer.from_file(vocabulary), random.Random(3)
+    letters = "abcXYZİıßﬁÉé̇世界нетΣσςǅ" + packing.MARKS
+    for _ in range(3000):
+        text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 8))) for _ in range(5))
+        ids = packing.tokenizer(vocabulary).ids(text)
+        assert [int.from_bytes(ids[k:k + 4], "little") for k in range(0, len(ids), 4)] == whole.encode(text, add_special_tokens=False).ids, text

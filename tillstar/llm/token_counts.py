@@ -1,6 +1,6 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text is cut into segments that end with a space.  A tree over the segments
+A text is cut into segments that end with white space.  A tree over the segments
 holds the characters and tokens below each node.  An edit finds the segments
 that it touches, with the one on either side of a broken boundary, encodes
 only those, and updates the sums above them.
@@ -8,6 +8,7 @@ only those, and updates the sums above them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,15 @@ from tillstar.llm.packing import tokenizer
 from tillstar.llm.tables import map_rows
 
 SEGMENT_CHARS = 256
+GAP = re.compile(r"[ \t\n\r]")
 
 
 def segments(text: str) -> list[str]:
-    """Cut ``text`` after the first space beyond each ``SEGMENT_CHARS`` characters."""
+    """Cut ``text`` after the first white space beyond each ``SEGMENT_CHARS`` characters."""
     found, at = [], 0
     while at < len(text):
-        end = text.find(" ", at + SEGMENT_CHARS)
-        end = len(text) if end < 0 else end + 1
+        gap = GAP.search(text, at + SEGMENT_CHARS)
+        end = gap.end() if gap else len(text)
         found.append(text[at:end])
         at = end
     return found or [""]
@@ -38,14 +40,17 @@ class TokenTree:
     """
 
     def __init__(self, text: str, count: Callable[[str], int], counts: list[int] | None = None) -> None:
-        self.leaves, self.count = segments(text), count
-        self.size = 1 << (len(self.leaves) - 1).bit_length()
-        self.encoded = 0  # characters encoded by edits
-        self.chars = [0] * (2 * self.size)
-        self.tokens = [0] * (2 * self.size)
-        for k, leaf in enumerate(self.leaves):
-            self.chars[self.size + k] = len(leaf)
-            self.tokens[self.size + k] = count(leaf) if counts is None else counts[k]
+        self.count, self.encoded = count, 0  # characters encoded by edits
+        leaves = segments(text)
+        self._grow(leaves, list(map(count, leaves)) if counts is None else counts)
+
+    def _grow(self, leaves: list[str], counts: list[int]) -> None:
+        """Build the tree over segments whose tokens are counted."""
+        self.leaves = leaves
+        self.size = 1 << (len(leaves) - 1).bit_length()
+        self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
+        self.chars[self.size:self.size + len(leaves)] = map(len, leaves)
+        self.tokens[self.size:self.size + len(leaves)] = counts
         for node in range(self.size - 1, 0, -1):
             self._sum(node)
 
@@ -73,6 +78,12 @@ class TokenTree:
         old = "".join(self.leaves[first:last + 1])
         new = old[:start - offset] + replacement + old[end - offset:]
         self.encoded += len(new)
+        parts = segments(new)
+        if len(parts) > 2:  # a long insertion gets segments of its own
+            counts = self.tokens[self.size:self.size + len(self.leaves)]
+            self._grow([*self.leaves[:first], *parts, *self.leaves[last + 1:]],
+                       [*counts[:first], *map(self.count, parts), *counts[last + 1:]])
+            return
         for k in range(first, last + 1):
             self._set(k, new if k == first else "")
 
