@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import types as T
 
-from sample_feeds import CATALOG, POS, sample_feeds
+from sample_feeds import CATALOG, LOYALTY, POS, sample_feeds
 from tillstar.plans import build, checks
 from tillstar.plans.star import STAR_TABLES, Star
 from tillstar.schemas import GOLD_CONTRACT
@@ -109,3 +109,13 @@ def test_table_contract(spark):
     assert ("dim_store", "region", "missing column") in problems
     assert ("dim_store", "store_id", "wrong position") in problems
     assert T.StringType() == gold["dim_store"].schema["city"].dataType
+
+
+def test_values_outside_their_lists_are_reported(spark):
+    # made-up record with a tier that does not exist
+    star = Star(sample_feeds(spark, loyalty=[*LOYALTY, ("z@example.com", "Zoe Z", "Platinum", "2026-01-01")]))
+    assert {(r.table_name, r.value) for r in checks.check_accepted_values(star).collect()} == {
+        ("stg_customers", "Platinum"), ("dim_customer", "Platinum")}
+    assert checks.check_latest_members(star.stg_customers, star.dim_customer).count() == 0
+    stale = star.dim_customer.where("customer_id <> 'z@example.com'")
+    assert checks.check_latest_members(star.stg_customers, stale).count() == 1
