@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.rows import rows_as_text
-from tillstar.plans import audits, build, checks, dashboard, forecast, reports, silver
+from tillstar.plans import (audits, build, checks, dashboard, erasure, forecast, gold, price_effect, reports, restatements,
+                            silver, sound_feeds, unmatched_returns)
 from tillstar.plans.as_sold import order_items_as_sold as lines_as_sold
 from tillstar.plans.star import STAR_TABLES, Star
 from tillstar.plans.vendor import feeds_from_files
 from tillstar.schemas import POS_RECORD_COLUMNS
-from tillstar.session import run_dir, shared_dir
+from tillstar.session import new_run_id, run_dir, shared_dir
 from tillstar.sources import csv_files, csv_io, export
 from tillstar.sources.feeds import Feeds, read_feed
 
@@ -402,6 +403,26 @@ def item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.item_demand_forecast(spark.read.parquet(path), last_day)
 
 
+def daily_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's published revenue and orders changed with later deliveries."""
+    s = Star.from_tables(spark, tables_dir)
+    return restatements.daily_revenue_restatements(s.feeds.pos, s.dim_item)
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per price change of an item, its unit sales per day at the old and at the new price."""
+    s = Star.from_tables(spark, tables_dir)
+    first_day, last_day = s.dim_date.agg(F.min("date_day"), F.max("date_day")).first()
+    units = reports.item_daily_units(s.fct_order_items)
+    return price_effect.price_change_effect(read_feed(spark, tables_dir, "price_feed"), units, first_day, last_day)
+
+
+def returns_without_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns by identified customers that none of their earlier purchases of the item explains."""
+    movements = unmatched_returns.customer_movements(read_feed(spark, tables_dir, "pos_feed"))
+    return unmatched_returns.returns_without_purchase(build.stage(movements, f"{run_dir(spark, 'returns')}/movements"))
+
+
 # ------------------------------------------------------- files and outputs
 
 
@@ -483,3 +504,25 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, check and publish the star for this input; one row per gold table."""
     return build.build_star(spark, Feeds.load(spark, tables_dir), _warehouse(spark, tables_dir)).result
+
+
+def publishable_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine unsound records, then build, check and publish the star of the sound ones; its rows, as text.
+
+    It is published beside the star of all records, which :func:`star_build` keeps.
+    """
+    warehouse = f"{_warehouse(spark, tables_dir)}/sound"
+    feeds = sound_feeds.write_sound_feeds(Feeds.load(spark, tables_dir), f"{warehouse}/feeds/{new_run_id()}")
+    outcome = build.build_star(spark, feeds, warehouse, dim_store=gold.dim_store_latest)
+    return rows_as_text(outcome.built.tables(STAR_TABLES))
+
+
+def inactive_customer_erasure(spark: SparkSession, tables_dir: str, today: date = date(2027, 1, 4),
+                              after_days: int = 365) -> DataFrame:
+    """Write the feeds anew without the data of customers inactive for ``after_days``, and export the star built from them.
+
+    Returns every row of the two new feeds, as text.
+    """
+    feeds = erasure.erase_inactive(Feeds.load(spark, tables_dir), today, after_days, run_dir(spark, "erasure"))
+    _exported_star(spark, feeds, "erased_star")
+    return rows_as_text({"loyalty_feed": feeds.loyalty, "pos_feed": feeds.pos})

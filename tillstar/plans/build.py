@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -74,46 +75,49 @@ def blocked_tables(failed_error_reads: list[tuple[str, ...]], tables: list[str])
     return {t for t in tables if upstream(t) & failed}
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def stage(df: DataFrame, path: str, *parted_by: str) -> DataFrame:
+    """Write a table to a new folder, parted by the given columns, and read it back."""
+    df.write.mode("errorifexists").partitionBy(*parted_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _stage_all(frames: dict[str, DataFrame], staging_dir: str) -> dict[str, DataFrame]:
+def stage_all(frames: dict[str, DataFrame], staging_dir: str, *parted_by: str) -> dict[str, DataFrame]:
     """Write independent tables concurrently (one Spark job each) and read them back."""
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {name: pool.submit(_stage, df, f"{staging_dir}/{name}") for name, df in frames.items()}
+        futures = {name: pool.submit(stage, df, f"{staging_dir}/{name}", *parted_by) for name, df in frames.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
-def stage_star(feeds: Feeds, staging_dir: str) -> LoadedStar:
+def stage_star(feeds: Feeds, staging_dir: str, dim_store: Callable[[DataFrame], DataFrame] = gold.dim_store) -> LoadedStar:
     """Write silver, then gold built from the staged silver; return the staged tables.
 
+    ``dim_store`` builds the store dimension from the staged till headers.
+
     Tables that do not depend on each other are written concurrently: the
     four silver tables, then the four dimensions, then the two facts.
     """
     star = Star(feeds)
-    staged = _stage_all({name: star.table(name) for name in SILVER_TABLES}, staging_dir)
+    staged = stage_all({name: star.table(name) for name in SILVER_TABLES}, staging_dir)
     members = silver.members_from_history(staged["stg_customers"])
     dim_item = gold.dim_item(staged["stg_catalog"])
-    staged.update(_stage_all({
+    staged.update(stage_all({
         "dim_item": dim_item,
         "dim_customer": gold.dim_customer(members, staged["stg_pos_orders"]),
-        "dim_store": gold.dim_store(staged["stg_pos_orders"]),
+        "dim_store": dim_store(staged["stg_pos_orders"]),
         "dim_date": gold.dim_date(staged["stg_pos_orders"]),
     }, staging_dir))
     lines = staged["stg_pos_order_items"].repartition("tx_id")
-    staged["fct_order_items"] = _stage(
+    staged["fct_order_items"] = stage(
         gold.fct_order_items(lines, staged["stg_pos_orders"].repartition("tx_id"), staged["dim_item"]),
         f"{staging_dir}/fct_order_items")
-    staged["fct_orders"] = _stage(gold.fct_orders(staged["fct_order_items"]), f"{staging_dir}/fct_orders")
+    staged["fct_orders"] = stage(gold.fct_orders(staged["fct_order_items"]), f"{staging_dir}/fct_orders")
     return LoadedStar(staged, feeds)
 
 
 def run_gate(staged: LoadedStar, pos_feed: DataFrame, report_dir: str) -> tuple[DataFrame, list]:
     """Run the declared suite on staged tables, write the report, return it and the checks."""
     suite = checks.declared_suite(staged, pos_feed)
-    report = _stage(checks.gate_report(pos_feed.sparkSession, suite), report_dir)
+    report = stage(checks.gate_report(pos_feed.sparkSession, suite), report_dir)
     return report, suite
 
 
@@ -147,9 +151,11 @@ class BuildOutcome:
     result: DataFrame
     report: DataFrame
     published: dict[str, str]
+    built: LoadedStar
 
 
-def build_star(spark: SparkSession, feeds: Feeds, warehouse: str, run_id: str | None = None) -> BuildOutcome:
+def build_star(spark: SparkSession, feeds: Feeds, warehouse: str, run_id: str | None = None,
+               dim_store: Callable[[DataFrame], DataFrame] = gold.dim_store) -> BuildOutcome:
     """Stage, check and publish the star under ``warehouse``.
 
     Failing checks are reported, never raised.  Returns one row per gold
@@ -157,7 +163,7 @@ def build_star(spark: SparkSession, feeds: Feeds, warehouse: str, run_id: str |
     """
     run_id = run_id or new_run_id()
     staging = f"{warehouse}/staging/{run_id}"
-    staged = stage_star(feeds, staging)
+    staged = stage_star(feeds, staging, dim_store)
     report, suite = run_gate(staged, feeds.pos, f"{warehouse}/quality/{run_id}")
     failures = {r.check_name: r.failures for r in report.select("check_name", "failures").collect()}
     failed_reads = [c.reads for c in suite if c.severity == "error" and failures.get(c.name, 0) > 0]
@@ -174,4 +180,4 @@ def build_star(spark: SparkSession, feeds: Feeds, warehouse: str, run_id: str |
     spark.createDataFrame(pointer_rows, POINTER).coalesce(1).write.mode("errorifexists").parquet(
         f"{warehouse}/current/pointer={run_id}")
     result = spark.createDataFrame([(n, counts[n], n not in blocked) for n in STAR_TABLES], RESULT)
-    return BuildOutcome(run_id, result, report, {n: p for n, (p, _) in current.items()})
+    return BuildOutcome(run_id, result, report, {n: p for n, (p, _) in current.items()}, staged)

@@ -82,6 +82,13 @@ def dim_store(stg_pos_orders: DataFrame) -> DataFrame:
     return conform(stg_pos_orders.select("store_id", "city", "region").distinct(), "dim_store")
 
 
+def dim_store_latest(stg_pos_orders: DataFrame) -> DataFrame:
+    """One row per store id, with the city and region that its latest sale reports (ties: the greatest tx_id)."""
+    latest = F.max(F.struct("sale_timestamp", "tx_id", "city", "region")).alias("latest")
+    stores = stg_pos_orders.groupBy("store_id").agg(latest)
+    return conform(stores.select("store_id", "latest.city", "latest.region"), "dim_store")
+
+
 def dim_date(stg_pos_orders: DataFrame) -> DataFrame:
     """Gap-free calendar from the first to the last parsed sale date."""
     days = date_spine(stg_pos_orders.select(F.to_date("sale_timestamp").alias("d")), "d")

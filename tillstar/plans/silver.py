@@ -9,7 +9,9 @@ latest record per email.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import basket, parsing, text
@@ -20,8 +22,15 @@ from tillstar.schemas import GUEST_ID, UNKNOWN_CUSTOMER_ID
 # smallest cleaned name, then the smallest tier (NULLs last throughout).
 LATEST_RECORD_ORDER = [("updated_at", "desc"), ("full_name", "asc"), ("tier", "asc")]
 
+# Columns of the delivered row to carry along with its cleaned values, by their new names.
+Carried = Mapping[str, Column]
+
+
+def _carried(columns: Carried | None) -> list[Column]:
+    return [column.alias(name) for name, column in (columns or {}).items()]
+
 
-def stg_catalog(catalog_feed: DataFrame) -> DataFrame:
+def stg_catalog(catalog_feed: DataFrame, carried: Carried | None = None) -> DataFrame:
     """Catalog rows with normalised codes, category split and parsed price.
 
     Repeated rows and codes stay (the unique-key check reports them).
@@ -32,16 +41,18 @@ def stg_catalog(catalog_feed: DataFrame) -> DataFrame:
         category.alias("item_category"),
         sub.alias("item_category_sub"),
         parsing.parse_money(F.col("unit_price")).alias("unit_price"),
+        *_carried(carried),
     )
 
 
-def clean_customers(loyalty_feed: DataFrame) -> DataFrame:
+def clean_customers(loyalty_feed: DataFrame, carried: Carried | None = None) -> DataFrame:
     """Loyalty records cleaned column by column, history kept, not yet flagged."""
     return loyalty_feed.select(
         text.normalize_email("cust_email", text.LOYALTY_NULL_EMAILS).alias("cust_email"),
         text.reorder_name("full_name").alias("full_name"),
         text.normalize_tier("tier").alias("tier"),
         parsing.parse_iso_timestamp(F.col("updated_at")).alias("updated_at"),
+        *_carried(carried),
     )
 
 
@@ -69,17 +80,31 @@ def members_from_history(stg_customers_df: DataFrame) -> DataFrame:
         F.lit("member").alias("customer_type"))
 
 
-def stg_pos_orders(pos_feed: DataFrame) -> DataFrame:
+def stg_pos_orders(pos_feed: DataFrame, carried: Carried | None = None) -> DataFrame:
     """Till transaction headers: id, parsed sale time, contact and store attributes."""
     # The JSON is parsed once into a struct; the three fields are read from it.
     return (pos_feed
             .select(F.trim("tx_id").alias("tx_id"),
                     parsing.parse_till_timestamp(F.col("sale_timestamp")).alias("sale_timestamp"),
                     text.normalize_email("customer_contact").alias("customer_contact"),
-                    parsing.parse_store(F.col("store_metadata")).alias("store"))
+                    parsing.parse_store(F.col("store_metadata")).alias("store"),
+                    *_carried(carried))
             .select("tx_id", "sale_timestamp", "customer_contact",
                     parsing.classify_contact(F.col("customer_contact")).alias("contact_type"),
-                    *[c.alias(name) for name, c in parsing.store_columns(F.col("store")).items()]))
+                    *[c.alias(name) for name, c in parsing.store_columns(F.col("store")).items()],
+                    *(carried or {})))
+
+
+def latest_versions(pos_feed: DataFrame) -> DataFrame:
+    """One till row per trimmed transaction id, the one delivered last.
+
+    Of rows delivered together, the one with the largest texts counts (column
+    by column, NULL smallest).  Rows without an id are left out.
+    """
+    columns = ["sale_timestamp", "customer_contact", "items_sold", "store_metadata", "source_file"]
+    newest = F.max(F.struct("loaded_at", *columns)).alias("newest")
+    latest = pos_feed.where(F.col("tx_id").isNotNull()).groupBy(F.trim("tx_id").alias("tx_id")).agg(newest)
+    return latest.select("tx_id", *[f"newest.{name}" for name in [*columns, "loaded_at"]])
 
 
 def customer_key(contact_type: str = "contact_type", contact: str = "customer_contact"):
