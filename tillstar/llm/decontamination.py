@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import map_rows
-from tillstar.llm.words import ALPHANUMERIC, window_hashes, word_hashes
+from tillstar.llm.words import ALPHANUMERIC, window_hashes, word_hashes, word_spans
 
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 HITS = "doc_id long, n_words long, n_hit long, spans array<struct<start:long,end:long>>, items array<string>"
@@ -27,37 +27,60 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """The windows of some benchmark items: hashes to look up, words to verify."""
+    """The windows of some benchmark items: hashes to look up, words to verify.
+
+    All words are kept once, in one byte string.  A window is a hash and the
+    number of its first word, so this takes a few times the size of the texts.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int) -> None:
-        self.owners: dict[bytes, set[str]] = defaultdict(set)
-        hashes = defaultdict(set)
-        for item, text in items:
+        texts, counts, found = [], [], defaultdict(list)
+        for _, text in items:
             words = words_of(text)
-            n = min(size, len(words))
+            texts += [b" ".join(words)] if words else []
+            n, first = min(size, len(words)), counts[-1] if counts else 0
+            counts.append(first + len(words))
             if n:
-                for at in range(len(words) - n + 1):
-                    self.owners[b" ".join(words[at:at + n])].update([item] if item is not None else [])
-                hashes[n].update(window_hashes(word_hashes(b" ".join(words), ALPHANUMERIC), n).tolist())
-        self.hashes = {n: np.array(sorted(found), dtype=np.uint64) for n, found in hashes.items()}
+                hashes = window_hashes(word_hashes(texts[-1], ALPHANUMERIC), n)
+                found[n].append((hashes, first + np.arange(len(hashes))))
+        self.ids = [item for item, _ in items]
+        self.ends_of_items = np.array(counts, dtype=np.int64)
+        self.words = b" ".join(texts)
+        self.starts, self.ends = word_spans(np.frombuffer(self.words, dtype=np.uint8), ALPHANUMERIC)
+        self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n, parts in found.items():
+            hashes, places = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            self.known[n] = hashes[order], places[order]
+
+    def owners(self, window: bytes, n: int, hashed: np.uint64) -> set[int]:
+        """Numbers of the items that hold this window of ``n`` words."""
+        hashes, places = self.known[n]
+        first, last = np.searchsorted(hashes, hashed), np.searchsorted(hashes, hashed, "right")
+        same = [at for at in places[first:last].tolist() if self.words[self.starts[at]:self.ends[at + n - 1]] == window]
+        return set(np.searchsorted(self.ends_of_items, same, "right").tolist())
 
     def find(self, text: str | None, hit: np.ndarray | None = None) -> tuple[np.ndarray, set[str]]:
         """Which words of ``text`` lie in a window, added to ``hit``, and the items that own the windows."""
         data = (text or "").encode("utf-8", "surrogatepass")
         hashed = word_hashes(data, ALPHANUMERIC)
         hit = np.zeros(len(hashed), dtype=bool) if hit is None else hit
-        items: set[str] = set()
+        items: set[int] = set()
         words: list[bytes] = []
-        for n, known in self.hashes.items():
+        for n, (known, _) in self.known.items():
             seen = window_hashes(hashed, n)
             place = np.minimum(np.searchsorted(known, seen), len(known) - 1)
+            verified: dict[bytes, bool] = {}
             for at in np.flatnonzero(known[place] == seen).tolist():
                 words = words or WORD.findall(data.lower())
-                owners = self.owners.get(b" ".join(words[at:at + n]))
-                if owners is not None:
-                    hit[at:at + n] = True
+                window = b" ".join(words[at:at + n])
+                if window not in verified:
+                    owners = self.owners(window, n, seen[at])
+                    verified[window] = bool(owners)
                     items |= owners
-        return hit, items
+                if verified[window]:
+                    hit[at:at + n] = True
+        return hit, {self.ids[k] for k in items if self.ids[k] is not None}
 
 
 def _spans(hit: np.ndarray) -> list[dict]:
