@@ -8,6 +8,7 @@ verified word by word, and the texts or just the hit words can be removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -44,7 +45,7 @@ class Windows:
                 hashes = window_hashes(word_hashes(texts[-1], ALPHANUMERIC), n)
                 found[n].append((hashes, first + np.arange(len(hashes))))
         self.ids = [item for item, _ in items]
-        self.ends_of_items = np.array(counts, dtype=np.int64)
+        self.ends_of_items = counts
         self.words = b" ".join(texts)
         self.starts, self.ends = word_spans(np.frombuffer(self.words, dtype=np.uint8), ALPHANUMERIC)
         self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -53,12 +54,16 @@ class Windows:
             order = np.argsort(hashes, kind="stable")
             self.known[n] = hashes[order], places[order]
 
-    def owners(self, window: bytes, n: int, hashed: np.uint64) -> set[int]:
-        """Numbers of the items that hold this window of ``n`` words."""
+    def owners(self, window: bytes, n: int, first: int) -> set[int]:
+        """Numbers of the items that hold this window of ``n`` words, whose hash stands from row ``first`` on."""
         hashes, places = self.known[n]
-        first, last = np.searchsorted(hashes, hashed), np.searchsorted(hashes, hashed, "right")
-        same = [at for at in places[first:last].tolist() if self.words[self.starts[at]:self.ends[at + n - 1]] == window]
-        return set(np.searchsorted(self.ends_of_items, same, "right").tolist())
+        found, row, hashed = set(), first, hashes[first]
+        while row < len(hashes) and hashes[row] == hashed:
+            at = places[row]
+            if self.words[self.starts[at]:self.ends[at + n - 1]] == window:
+                found.add(bisect_right(self.ends_of_items, at))
+            row += 1
+        return found
 
     def find(self, text: str | None, hit: np.ndarray | None = None) -> tuple[np.ndarray, set[str]]:
         """Which words of ``text`` lie in a window, added to ``hit``, and the items that own the windows."""
@@ -75,7 +80,7 @@ class Windows:
                 words = words or WORD.findall(data.lower())
                 window = b" ".join(words[at:at + n])
                 if window not in verified:
-                    owners = self.owners(window, n, seen[at])
+                    owners = self.owners(window, n, int(place[at]))
                     verified[window] = bool(owners)
                     items |= owners
                 if verified[window]:

@@ -115,8 +115,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links reach, itself included) and ``kept`` (it is that smallest one).
 
     Empty and null texts link with nothing.  Rows without an id keep a null
-    ``component_id`` and are kept.  Rows that share an id count as one document
-    with several texts.  Documents with equal sets are one node of the graph,
+    ``component_id`` and are kept.  Ids are expected to be unique: of rows that
+    share one, each takes the group of its own text.  Documents with equal sets are one node of the graph,
     so groups of exact copies cost no comparisons.  Groups of candidates with
     more than ``block_shingles`` shingles are compared block against block, in
     separate tasks.
