@@ -119,3 +119,11 @@ def test_values_outside_their_lists_are_reported(spark):
     assert checks.check_latest_members(star.stg_customers, star.dim_customer).count() == 0
     stale = star.dim_customer.where("customer_id <> 'z@example.com'")
     assert checks.check_latest_members(star.stg_customers, stale).count() == 1
+
+
+def test_more_order_lines_are_joined_by_more_tasks(spark, scratch, monkeypatch):
+    few = build.stage_star(sample_feeds(spark), f"{scratch}/few").fct_order_items
+    monkeypatch.setattr(build, "LINES_PER_TASK", 1)
+    many = build.stage_star(sample_feeds(spark), f"{scratch}/many").fct_order_items
+    assert len(many.inputFiles()) > spark.sparkContext.defaultParallelism >= len(few.inputFiles())
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
