@@ -94,6 +94,12 @@ def test_store_json(spark):
     assert got == [("S-1", "Seattle North", "WA"), (None, None, None), (None, None, None), ("S-3", None, None)]
 
 
+def test_store_json_is_parsed_once(spark):
+    df = spark.createDataFrame([("{}",)], "m string").select(parsing.parse_store(F.col("m")))
+    # Spark shares equal expressions, but not with those inside a branch.
+    assert "THEN from_json" not in df._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("token,quantity,code", [
     ("2 X ab", 2, "AB"), ("2xAB", None, None), ("+1x AB", None, None), ("1.5x AB", None, None),
     ("-1x food-002", -1, "FOOD-002"), ("3x\tA", 3, "A"), ("2 CODE", None, None), ("", None, None),
